@@ -39,6 +39,14 @@ def with_programs(df: DataFrame, tables: Tables, programs=None,
     return df.join(p.select(*cols), "program_id")
 
 
+def with_course_subject(df: DataFrame, tables: Tables, course_columns=("course_title",),
+                        subject_columns=()) -> DataFrame:
+    """Course and its subject (inner joins; a course without subject drops)."""
+    subj = tables.small("subjects").select("subject_id", *subject_columns)
+    courses = tables.courses.select("course_id", "subject_id", *course_columns)
+    return df.join(courses, "course_id").join(subj, "subject_id")
+
+
 def with_course_department(df: DataFrame, tables: Tables, departments=None,
                            course_columns=("course_title",),
                            subject_columns=(), department_columns=()) -> DataFrame:

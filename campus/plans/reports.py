@@ -24,6 +24,7 @@ from campus.functions.grades import (GRADUATION_CREDITS, IN_PROGRESS_GRADE_ID,
                                      PASS_POINTS, PASSING_GRADES, PROBATION_THRESHOLD)
 from campus.functions.names import name_in
 from campus.plans.common import (current, student_department_filter, with_course_department,
+                                 with_course_subject,
                                  with_grades, with_programs, with_students, with_terms)
 from campus.sources.tables import tables_of
 
@@ -59,9 +60,8 @@ def transcript_rows(tables, student_ids=None) -> DataFrame:
     rows = rows.join(tables.small("student_levels"), "student_level_id")
     rows = with_programs(rows, tables)
     rows = with_terms(rows, tables)
-    rows = with_course_department(rows, tables, None,
-                                  course_columns=("course_number", "course_title"),
-                                  subject_columns=("subject",))
+    rows = with_course_subject(rows, tables, course_columns=("course_number", "course_title"),
+                               subject_columns=("subject",))
     employees = tables.employees.select(
         "employee_id", F.col("first_name").alias("instructor_first_name"),
         F.col("last_name").alias("instructor_last_name"))
