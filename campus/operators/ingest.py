@@ -55,16 +55,24 @@ def _as_timestamp(value) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def flag_records(tables: Tables, raw: DataFrame | None = None) -> DataFrame:
+def flag_records(tables: Tables, raw: DataFrame | None = None,
+                 students: DataFrame | None = None,
+                 offerings: DataFrame | None = None) -> DataFrame:
     """Raw rows with their offering's columns and a ``reason`` (null if good).
 
     Offering, student and grade ids are unique in their tables, so the
-    left joins never multiply rows.
+    left joins never multiply rows. ``students`` and ``offerings`` may be
+    restricted (and widened with extra columns) by a report that only
+    needs some of them: rows of other students or offerings then count as
+    unknown and drop before deduplication, and the extra columns ride along.
     """
     raw = tables.enrollments if raw is None else raw
-    offerings = tables.offerings.select(
-        "offering_id", *OFFERING_COLUMNS, F.lit(True).alias("_known_offering"))
-    students = tables.students.select("student_id", F.lit(True).alias("_known_student"))
+    offerings = tables.offerings if offerings is None else offerings
+    students = tables.students.select("student_id") if students is None else students
+    off_cols = [c for c in offerings.columns if c != "offering_id"]
+    stu_cols = [c for c in students.columns if c != "student_id"]
+    offerings = offerings.withColumn("_known_offering", F.lit(True))
+    students = students.withColumn("_known_student", F.lit(True))
     grades = tables.small("grades").select("grade_id", F.lit(True).alias("_known_grade"))
     flagged = (raw.join(offerings, "offering_id", "left")
                   .repartition("student_id")
@@ -74,12 +82,13 @@ def flag_records(tables: Tables, raw: DataFrame | None = None) -> DataFrame:
                .when(F.col("_known_student").isNull(), F.lit(REASONS[1]))
                .when(F.col("grade_id").isNotNull() & F.col("_known_grade").isNull(),
                      F.lit(REASONS[2])))
-    return flagged.select(*ENROLLMENT_COLUMNS, *OFFERING_COLUMNS, reason.alias("reason"))
+    return flagged.select(*ENROLLMENT_COLUMNS, *off_cols, *stu_cols, reason.alias("reason"))
 
 
 def quarantine(tables: Tables, raw: DataFrame | None = None) -> DataFrame:
     """Every bad raw row, repeats included, with the first reason it fails."""
-    return (flag_records(tables, raw).filter(F.col("reason").isNotNull())
+    offerings = tables.offerings.select("offering_id")
+    return (flag_records(tables, raw, offerings=offerings).filter(F.col("reason").isNotNull())
             .select(*ENROLLMENT_COLUMNS, "reason"))
 
 
@@ -97,22 +106,29 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
 
 def current_enrollments(tables: Tables, as_of=None, with_offering: bool = False,
-                        raw: DataFrame | None = None) -> DataFrame:
+                        raw: DataFrame | None = None, students: DataFrame | None = None,
+                        offerings: DataFrame | None = None) -> DataFrame:
     """The current enrollment table: validated, deduplicated, latest versions.
 
     ``as_of`` rebuilds the table as it stood at that moment (only rows
     recorded at or before it count; the filter reaches the Parquet scan).
     ``with_offering`` keeps the offering's course, term, instructor and
     section, which most reports need and which the validation join already
-    carries.
+    carries, plus any extra columns of restricted ``students`` or
+    ``offerings`` frames (see :func:`flag_records`). Restricting either is
+    exact, because versions are compared within one (student, offering)
+    pair: a report on some programs or departments deduplicates only
+    their rows.
     """
     raw = tables.enrollments if raw is None else raw
     if as_of is not None:
         raw = raw.filter(F.col("recorded_at") <= _as_timestamp(as_of))
-    good = flag_records(tables, raw).filter(F.col("reason").isNull()).drop("reason")
+    good = (flag_records(tables, raw, students, offerings)
+            .filter(F.col("reason").isNull()).drop("reason"))
     current = latest_versions(good)
-    cols = ENROLLMENT_COLUMNS + (OFFERING_COLUMNS if with_offering else ())
-    return current.select(*cols)
+    if with_offering:
+        return current
+    return current.select(*ENROLLMENT_COLUMNS)
 
 
 def enrollment_ingest(spark, source) -> DataFrame:

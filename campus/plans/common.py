@@ -74,3 +74,38 @@ def current(tables: Tables, **kw) -> DataFrame:
     """Current enrollments with their offering columns."""
     kw.setdefault("with_offering", True)
     return current_enrollments(tables, **kw)
+
+
+def program_students(tables: Tables, programs=None, columns=(), exclude=None,
+                     program_columns=()) -> DataFrame:
+    """Students of the matching programs (``exclude`` drops matches instead),
+    with ``program_id`` and the requested student and program columns."""
+    p = tables.small("programs")
+    if programs is not None:
+        p = p.filter(name_in(F.col("program"), programs))
+    if exclude is not None:
+        p = p.filter(~name_in(F.col("program"), exclude))
+    s = tables.students.select("student_id", "program_id", *columns)
+    return s.join(p.select("program_id", *program_columns), "program_id")
+
+
+def department_students(tables: Tables, departments, columns=()) -> DataFrame:
+    """Students whose program belongs to a matching department."""
+    dept = tables.small("departments").filter(name_in(F.col("department_description"), departments))
+    progs = tables.small("programs").select("program_id", "department_id").join(
+        dept.select("department_id"), "department_id")
+    return (tables.students.select("student_id", "program_id", *columns)
+            .join(progs.select("program_id"), "program_id"))
+
+
+def department_offerings(tables: Tables, departments=None, course_columns=(),
+                         subject_columns=(), terms: DataFrame | None = None) -> DataFrame:
+    """Offerings of courses whose subject belongs to a matching department
+    (``None``: any department, but the subject must have one)."""
+    off = tables.offerings
+    if terms is not None:
+        off = off.join(terms.select("term_id"), "term_id")
+    courses = with_course_department(
+        tables.courses.select("course_id"), tables, departments,
+        course_columns=course_columns, subject_columns=subject_columns)
+    return off.join(courses.drop("subject_id", "department_id"), "course_id")

@@ -23,9 +23,9 @@ from campus.functions.bands import classify, gpa_band_counts_closed
 from campus.functions.grades import (GRADUATION_CREDITS, IN_PROGRESS_GRADE_ID,
                                      PASS_POINTS, PASSING_GRADES, PROBATION_THRESHOLD)
 from campus.functions.names import name_in
-from campus.plans.common import (current, student_department_filter, with_course_department,
-                                 with_course_subject,
-                                 with_grades, with_programs, with_students, with_terms)
+from campus.plans.common import (current, department_offerings, department_students,
+                                 program_students, with_course_subject, with_grades,
+                                 with_programs, with_students, with_terms)
 from campus.sources.tables import tables_of
 
 DEFAULT_DEPARTMENTS = ["Mathematics & Computing Sciences"]
@@ -75,12 +75,15 @@ def transcript(spark, source, student_ids=(100000000007, 100000000042)) -> DataF
     return transcript_rows(tables, student_ids).orderBy("start_date", "end_date")
 
 
-def _graded_subset(tables, programs, *, in_progress: bool):
-    rows = with_grades(current(tables), tables)
+def _graded_subset(tables, programs, *, in_progress: bool, offerings=None):
+    """Current enrollments with a known grade of students in ``programs``,
+    optionally only in the given ``offerings``; restricted before the
+    versions are compared."""
+    rows = current(tables, students=program_students(tables, programs), offerings=offerings)
+    rows = with_grades(rows, tables)
     if not in_progress:
         rows = rows.filter(F.col("grade_id") != IN_PROGRESS_GRADE_ID)
-    rows = with_students(rows, tables)
-    return with_programs(rows, tables, programs)
+    return rows
 
 
 def classification_count(spark, source, programs=("Computer Science",),
@@ -90,7 +93,7 @@ def classification_count(spark, source, programs=("Computer Science",),
     One row holding the count, or no row when it is zero.
     """
     tables = tables_of(spark, source)
-    rows = _graded_subset(tables, programs, in_progress=True)
+    rows = with_grades(current(tables, students=program_students(tables, programs)), tables)
     per_student = rows.groupBy("student_id", "program_id").agg(
         F.sum("quality_point").alias("points"))
     labelled = classify(per_student, "points", tables.small("class_bands"))
@@ -104,9 +107,8 @@ def passing_students_by_term(spark, source,
     """Per term dates, distinct students with a grade of C or better, and the
     class band of the whole group's summed quality points."""
     tables = tables_of(spark, source)
-    rows = with_grades(current(tables), tables).filter(F.col("grade").isin(*PASSING_GRADES))
-    rows = with_programs(with_students(rows, tables), tables, programs)
-    rows = with_terms(rows, tables)
+    rows = _graded_subset(tables, programs, in_progress=True)
+    rows = with_terms(rows.filter(F.col("grade").isin(*PASSING_GRADES)), tables)
     keys = ["semester", "year", "start_date", "end_date"]
     per_term = rows.groupBy(*keys).agg(
         F.sum("quality_point").alias("points"),
@@ -124,9 +126,9 @@ def course_pass_fail(spark, source, departments=tuple(DEFAULT_DEPARTMENTS),
     sections of one course in one term are pooled.
     """
     tables = tables_of(spark, source)
-    rows = _graded_subset(tables, programs, in_progress=False)
-    rows = with_course_department(rows, tables, departments,
-                                  subject_columns=("subject_name",))
+    offerings = department_offerings(tables, departments, course_columns=("course_title",),
+                                     subject_columns=("subject_name",))
+    rows = _graded_subset(tables, programs, in_progress=False, offerings=offerings)
     rows = with_terms(rows, tables)
     passed = F.col("quality_point") >= PASS_POINTS
     failed = F.col("quality_point") < PASS_POINTS
@@ -148,8 +150,8 @@ def low_enrollment_courses(spark, source, departments=tuple(DEFAULT_DEPARTMENTS)
     """Course terms with fewer than ``minimum`` enrollments of the programs'
     students; a course term with none of them does not appear."""
     tables = tables_of(spark, source)
-    rows = _graded_subset(tables, programs, in_progress=True)
-    rows = with_course_department(rows, tables, departments)
+    offerings = department_offerings(tables, departments, course_columns=("course_title",))
+    rows = _graded_subset(tables, programs, in_progress=True, offerings=offerings)
     rows = with_terms(rows, tables)
     grouped = rows.groupBy("course_id", "course_title", "year", "semester",
                            "start_date", "end_date").agg(
@@ -164,21 +166,20 @@ def gpa_distribution(spark, source, semester="Spring", year=2021,
                      programs=("Computer Science", "Data Science")) -> DataFrame:
     """For one semester, student-terms in each of eight closed GPA bands."""
     tables = tables_of(spark, source)
-    rows = _graded_subset(tables, programs, in_progress=True)
     terms = (tables.small("terms").filter((F.col("semester") == semester) & (F.col("year") == year))
              .select("term_id", "year", "semester"))
+    offerings = department_offerings(tables, None, terms=terms)
+    rows = _graded_subset(tables, programs, in_progress=True, offerings=offerings)
     rows = rows.join(terms, "term_id")
-    rows = with_course_department(rows, tables, None, course_columns=())
     per_term = rows.groupBy("student_id", "term_id", "year", "semester").agg(
         F.avg("quality_point").alias("gpa"))
     return per_term.groupBy("year", "semester").agg(*gpa_band_counts_closed(F.col("gpa")))
 
 
 def _term_gpa_below(tables, departments):
-    rows = with_grades(current(tables), tables).filter(F.col("grade_id") != IN_PROGRESS_GRADE_ID)
-    rows = with_students(rows, tables, ("first_name", "middle_name", "last_name", "program_id"))
-    rows = student_department_filter(rows, tables, departments)
-    rows = with_terms(rows, tables)
+    students = department_students(tables, departments, ("first_name", "middle_name", "last_name"))
+    rows = with_grades(current(tables, students=students), tables)
+    rows = with_terms(rows.filter(F.col("grade_id") != IN_PROGRESS_GRADE_ID), tables)
     return rows.groupBy("student_id", "term_id", "first_name", "middle_name", "last_name",
                         "year", "semester", "start_date", "end_date").agg(
         F.avg("quality_point").alias("gpa"))
@@ -225,11 +226,9 @@ def program_scorecard(spark, source, excluded_programs=("Psychological Science",
     student and so unaffected.
     """
     tables = tables_of(spark, source)
-    rows = with_grades(current(tables), tables).filter(F.col("grade_id") != IN_PROGRESS_GRADE_ID)
-    rows = with_students(rows, tables)
-    programs = tables.small("programs").filter(~name_in(F.col("program"), excluded_programs))
-    rows = rows.join(programs.select("program_id", "program"), "program_id")
-    rows = with_terms(rows, tables)
+    students = program_students(tables, exclude=excluded_programs, program_columns=("program",))
+    rows = with_grades(current(tables, students=students), tables)
+    rows = with_terms(rows.filter(F.col("grade_id") != IN_PROGRESS_GRADE_ID), tables)
     w = (Window.partitionBy("student_id").orderBy(F.col("start_date").asc_nulls_first(), "offering_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = rows.select("program", "student_id", "year", "semester",

@@ -21,6 +21,9 @@ SMALL_TABLES = ("terms", "grades", "class_bands", "student_levels",
                 "programs", "subjects", "departments")
 BROADCAST_ROW_LIMIT = 100_000
 
+# Row counts of reference tables already checked, by file path.
+_checked_rows: dict[str, int] = {}
+
 
 class Tables:
     """Registrar tables, read from ``<root>/<name>.parquet`` or given as frames.
@@ -35,6 +38,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = frozenset(self._frames)
         self._small: dict[str, DataFrame] = {}
 
     @classmethod
@@ -65,7 +69,12 @@ class Tables:
         """
         if name not in self._small:
             df = self[name]
-            rows = df.count()
+            key = self.path(name) if self.root is not None and name not in self._given else None
+            rows = _checked_rows.get(key) if key else None
+            if rows is None:
+                rows = df.count()
+                if key:
+                    _checked_rows[key] = rows
             self._small[name] = F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
         return self._small[name]
 
