@@ -142,3 +142,14 @@ def grade_posting_latency(spark, source) -> DataFrame:
         F.max("days").cast("int").alias("max_days"),
         F.count_if(F.col("days") > 14).alias("over_14"))
 
+
+
+def room_directory(spark, source) -> DataFrame:
+    """Each room with its building: rooms joined to the (small) buildings
+    table on building_id; a room whose building is unknown keeps a null
+    building. Reads ``rooms`` (room_id, building_id, room) and
+    ``buildings`` (building_id, building)."""
+    tables = tables_of(spark, source)
+    rooms, buildings = tables["rooms"], tables["buildings"]
+    return (rooms.join(F.broadcast(buildings.select("building_id", "building")), "building_id", "left")
+            .select("room_id", "room", "building_id", "building"))

@@ -92,3 +92,30 @@ def test_report_plan_shuffles_enrollments_once_and_prunes_columns(spark, data_ro
     assert plan.count("hashpartitioning(student_id") == 1
     scan = [line for line in plan.splitlines() if "enrollments.parquet" in line or "ReadSchema" in line]
     assert scan
+
+
+def test_sql_classification_function(spark):
+    from campus.functions.bands import register_classification_function
+    tb = tables(spark, [])
+    register_classification_function(spark, tb.class_bands)
+    got = spark.sql("SELECT v, get_classification(v) AS c FROM VALUES (29.0D), (29.5D), (90.0D), (501.0D) "
+                    "AS t(v)").collect()
+    assert {r.v: r.c for r in got} == {29.0: "Freshman", 29.5: None, 90.0: "Senior", 501.0: None}
+
+
+def test_conform_table_renames_adds_and_trims(spark):
+    from campus.sources.csv_io import conform_table
+    raw = spark.createDataFrame([("3", "Fall", "2020", " Full ")],
+                                "TermsID string, Semester string, YEAR string, TermType string")
+    out = conform_table(raw, SCHEMAS["terms"], trim=True).first().asDict()
+    assert out == {"term_id": 3, "semester": "Fall", "year": 2020, "term_type": "Full",
+                   "start_date": None, "end_date": None}
+
+
+def test_room_directory(spark):
+    from campus.plans.quality import room_directory
+    rooms = spark.createDataFrame([(1, 1, "106A"), (2, 9, "12")], "room_id int, building_id int, room string")
+    buildings = spark.createDataFrame([(1, "Science Hall")], "building_id int, building string")
+    tb = Tables.from_frames(spark, {"rooms": rooms, "buildings": buildings})
+    got = sorted(map(tuple, room_directory(spark, tb).collect()))
+    assert got == [(1, "106A", 1, "Science Hall"), (2, "12", 9, None)]
