@@ -10,12 +10,14 @@ reason, and keeps for each pair the version that wins under
 :func:`version_order`: latest ``recorded_at``, then highest ``grade_id``,
 then highest ``credits`` (null lowest in both), then smallest ``source``.
 
-Plan shape: the offering check is a join on ``offering_id`` (broadcast
-while the offering keys are small, otherwise a sort-merge join whose hot
-offering adaptive execution splits); the rows are then hash-partitioned by
-``student_id`` once. The student check, the version window and every
-per-student rollup downstream reuse that partitioning, so the log is
-shuffled by student a single time.
+Plan shape: the version window is partitioned by the (student, offering)
+pair, so Spark keeps only each pair's first version within every map task
+before the shuffle (a partial group limit): reloaded copies and superseded
+versions collapse where they are read, and no key can put more than its
+pair's distinct versions into one task. The offering and student checks
+then join the deduplicated rows (broadcast while those tables are small,
+otherwise sort-merge joins whose hot keys adaptive execution splits), and
+reports aggregate with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -75,7 +77,6 @@ def flag_records(tables: Tables, raw: DataFrame | None = None,
     students = students.withColumn("_known_student", F.lit(True))
     grades = tables.small("grades").select("grade_id", F.lit(True).alias("_known_grade"))
     flagged = (raw.join(offerings, "offering_id", "left")
-                  .repartition("student_id")
                   .join(students, "student_id", "left")
                   .join(grades, "grade_id", "left"))
     reason = (F.when(F.col("_known_offering").isNull(), F.lit(REASONS[0]))
@@ -96,8 +97,10 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """Keep the winning version of each (student_id, offering_id).
 
     Exact repeats collapse with the rest of the pair's versions. The window
-    is partitioned by the pair; a child already hash-partitioned by
-    ``student_id`` satisfies it without another shuffle.
+    is partitioned by the pair and filtered to its first row, which lets
+    Spark keep only the first row per pair within each map task before the
+    shuffle (a partial group limit), so copies and superseded versions
+    collapse where they are read.
     """
     w = Window.partitionBy("student_id", "offering_id").orderBy(*version_order())
     return (rows.withColumn("_version", F.row_number().over(w))
@@ -110,24 +113,36 @@ def current_enrollments(tables: Tables, as_of=None, with_offering: bool = False,
                         offerings: DataFrame | None = None) -> DataFrame:
     """The current enrollment table: validated, deduplicated, latest versions.
 
+    Whether an offering or student exists is a property of the whole
+    (student, offering) pair, and only the grade check differs between a
+    pair's versions. So rows with an unknown grade code are dropped first
+    (a broadcast lookup of the grade table), versions are compared per pair,
+    and the winners are then joined to offerings and students, which drops
+    pairs naming either unknown: the same rows as validating every version
+    first, with the joins run on the smaller, deduplicated table.
+
     ``as_of`` rebuilds the table as it stood at that moment (only rows
     recorded at or before it count; the filter reaches the Parquet scan).
     ``with_offering`` keeps the offering's course, term, instructor and
-    section, which most reports need and which the validation join already
-    carries, plus any extra columns of restricted ``students`` or
-    ``offerings`` frames (see :func:`flag_records`). Restricting either is
-    exact, because versions are compared within one (student, offering)
-    pair: a report on some programs or departments deduplicates only
-    their rows.
+    section, plus any extra columns of restricted ``students`` or
+    ``offerings`` frames. Restricting either is exact for the same reason,
+    so a report on some programs or departments keeps only their pairs.
     """
     raw = tables.enrollments if raw is None else raw
     if as_of is not None:
         raw = raw.filter(F.col("recorded_at") <= _as_timestamp(as_of))
-    good = (flag_records(tables, raw, students, offerings)
-            .filter(F.col("reason").isNull()).drop("reason"))
-    current = latest_versions(good)
+    grades = tables.small("grades").select("grade_id", F.lit(True).alias("_known_grade"))
+    graded_ok = (raw.select(*ENROLLMENT_COLUMNS).join(grades, "grade_id", "left")
+                 .filter(F.col("grade_id").isNull() | F.col("_known_grade").isNotNull())
+                 .select(*ENROLLMENT_COLUMNS))
+    latest = latest_versions(graded_ok)
+    offerings = tables.offerings if offerings is None else offerings
+    students = tables.students.select("student_id") if students is None else students
+    current = latest.join(offerings, "offering_id").join(students, "student_id")
     if with_offering:
-        return current
+        off_cols = [c for c in offerings.columns if c != "offering_id"]
+        stu_cols = [c for c in students.columns if c != "student_id"]
+        return current.select(*ENROLLMENT_COLUMNS, *off_cols, *stu_cols)
     return current.select(*ENROLLMENT_COLUMNS)
 
 

@@ -83,15 +83,18 @@ def test_batches_merge_to_the_ingest_result(spark, group_size):
     assert got == sorted(map(tuple, current_enrollments(tb).collect()))
 
 
-def test_report_plan_shuffles_enrollments_once_and_prunes_columns(spark, data_root):
+def test_report_plan_collapses_versions_before_the_shuffle(spark, data_root):
     tb = Tables(spark, os.path.join(data_root, "sf0.01"))
     df = reports.course_pass_fail(spark, tb)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
-    assert plan.count("hashpartitioning(student_id") == 1
-    scan = [line for line in plan.splitlines() if "enrollments.parquet" in line or "ReadSchema" in line]
-    assert scan
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    pair_exchange = [i for i, line in enumerate(lines)
+                     if "Exchange hashpartitioning(student_id" in line and "offering_id" in line]
+    assert len(partial) == 1 and len(pair_exchange) == 1
+    assert partial[0] > pair_exchange[0]      # printed below it: runs before the shuffle
 
 
 def test_sql_classification_function(spark):
