@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campus.functions.grades import (GRADUATION_CREDITS, IN_PROGRESS_GRADE_ID, PASS_POINTS,
-                                     is_earning, is_graded, is_in_progress, is_pass)
+from campus.functions.grades import is_earning, is_graded, is_in_progress, is_pass
 from campus.plans.common import (current, program_students, with_grades, with_terms)
 from campus.plans.progress import _attempt_order, semester_rows
 from campus.sources.tables import tables_of
