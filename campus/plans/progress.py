@@ -63,6 +63,24 @@ def write_student_term_rollup(spark, source, path: str, since_year: int | None =
        .partitionBy("year").parquet(path))
 
 
+def refresh_student_term_rollup(spark, source, path: str, changed: DataFrame) -> int | None:
+    """Rewrite the stored rollup after ``changed`` enrollment records arrived.
+
+    A change in a semester alters that semester and, through the running
+    totals, the student's later ones. So the year partitions from the
+    earliest year the changed records touch onward are rebuilt, and older
+    years stay as written. Returns that year, or None when nothing changed.
+    """
+    tables = tables_of(spark, source)
+    years = (changed.select("offering_id").join(tables.offerings.select("offering_id", "term_id"), "offering_id")
+             .join(tables.small("terms").select("term_id", "year"), "term_id")
+             .agg(F.min("year")).first()[0])
+    if years is None:
+        return None
+    write_student_term_rollup(spark, tables, path, since_year=int(years))
+    return int(years)
+
+
 def classification_headcount(spark, source, programs=None) -> DataFrame:
     """Students enrolled each year by program and class band, classed by
     credits earned (A to D) in earlier years."""
