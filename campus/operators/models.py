@@ -22,58 +22,60 @@ def ridge_effects(rows: DataFrame, tolerance: float = 1e-7, max_rounds: int = 50
         (G - Z' W Z) theta = (sum q, Q_c) - Z' W Q_s,
 
     is solved by conjugate gradients with a diagonal (Jacobi)
-    preconditioner. Here Z counts each student's rows per course,
-    W = diag(1 / (n_s + 1)) and G holds the row counts.
-
-    Each product with the matrix is one pass over the rows: they are
-    partitioned by student and kept, the course vector is broadcast (one
-    value per course), the student sums are a window on that partitioning,
-    and only per-course partial sums are shuffled. The course vectors are
-    checkpointed once a round, so lineage stays one round deep. Stops when
-    the residual norm falls below ``tolerance`` times its start. Returns
-    (m, courses with n, q_sum and the effect b).
+    preconditioner. Here Z holds k_sc, the rows of student s in course c,
+    W = diag(1 / (n_s + 1)) and G the row counts.
+
+    Everything runs on the (student, course) table of k_sc and point sums,
+    built once with map-side partial aggregation: repeated rows collapse
+    before the shuffle, and no student has more entries than there are
+    courses. That table is partitioned by student and kept; a product with
+    the matrix is one pass over it: the course vector is broadcast (one
+    value per course), each student's weighted sum is a window on the
+    student partitioning, and only per-course partial sums are shuffled. The course vectors
+    are checkpointed once a round, so lineage stays one round deep. Stops
+    when the residual norm falls below ``tolerance`` times its start.
+    Returns (m, courses with n, q_sum and the effect b).
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    data = rows.select("student_id", "course_id", "q").repartition("student_id").persist()
+    pairs = (rows.groupBy("student_id", "course_id")
+             .agg(F.count(F.lit(1)).cast("double").alias("k"), F.sum("q").alias("qk"))
+             .repartition("student_id").persist())
     per_student = Window.partitionBy("student_id")
-    weight = 1.0 / (F.count(F.lit(1)).over(per_student) + 1)
-
-    def z_w_z(values: DataFrame | None, head: float, value) -> DataFrame:
-        """Per course: sum over its rows of W times the student's sum of
-        ``head + value``."""
-        joined = data.join(F.broadcast(values), "course_id") if values is not None else data
-        v = F.sum(F.lit(head) + value).over(per_student) * weight
-        return joined.withColumn("v", v).groupBy("course_id").agg(F.sum("v").alias("zv"))
-
-    # Diagonal of the system: n_c + 1 - sum_s cnt(s,c)^2 W_s, and for m
-    # N - sum_s n_s^2 W_s.
-    pairs = data.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("k"))
-    pairs = pairs.withColumn("w", 1.0 / (F.sum("k").over(per_student) + 1))
-    diag = pairs.groupBy("course_id").agg(F.sum(F.col("k") * F.col("k") * F.col("w")).alias("kkw"))
-    per_student_n = data.groupBy("student_id").agg(F.count(F.lit(1)).alias("ns"))
-    head = per_student_n.agg(F.sum("ns").alias("n"),
-                             F.sum(F.col("ns") * F.col("ns") / (F.col("ns") + 1)).alias("nnw")).first()
-    total_rows, d_m = head["n"], head["n"] - head["nnw"]
+    weight = 1.0 / (F.sum("k").over(per_student) + 1)
+
+    def z_w_z(joined: DataFrame, student_sum) -> DataFrame:
+        """Per course: sum over students of k_sc * W_s * (student_sum)_s."""
+        v = student_sum.over(per_student) * weight
+        return joined.withColumn("v", v).groupBy("course_id").agg(F.sum(F.col("k") * F.col("v")).alias("zv"))
 
-    rhs = z_w_z(None, 0.0, F.col("q"))
-    state = (data.groupBy("course_id").agg(F.count(F.lit(1)).cast("double").alias("n"),
-                                           F.sum("q").alias("q_sum"))
+    def times_matrix_part(head: float, vector: DataFrame) -> DataFrame:
+        joined = pairs.join(F.broadcast(vector), "course_id")
+        return z_w_z(joined, F.sum(F.col("k") * (F.lit(head) + F.col("p"))))
+
+    per = pairs.groupBy("student_id").agg(F.sum("k").alias("ns"), F.sum("qk").alias("qs"))
+    head = per.agg(F.sum("ns").alias("n"), F.sum(F.col("ns") * F.col("ns") / (F.col("ns") + 1)).alias("nnw"),
+                   F.sum("qs").alias("q")).first()
+    total_rows, d_m = head["n"], head["n"] - head["nnw"]
+    diag = (pairs.withColumn("w", weight).groupBy("course_id")
+            .agg(F.sum(F.col("k") * F.col("k") * F.col("w")).alias("kkw")))
+    rhs = z_w_z(pairs, F.sum("qk"))
+    state = (pairs.groupBy("course_id").agg(F.sum("k").alias("n"), F.sum("qk").alias("q_sum"))
              .join(rhs, "course_id").join(diag, "course_id")
              .select("course_id", "n", "q_sum", (F.col("n") + 1 - F.col("kkw")).alias("d"),
                      F.lit(0.0).alias("x"), (F.col("q_sum") - F.col("zv")).alias("r")))
     state = state.withColumn("p", F.col("r") / F.col("d")).checkpoint()
-    start = state.agg(F.sum("q_sum").alias("q"), F.sum(F.col("r") * F.col("r")).alias("rr"),
+    start = state.agg(F.sum(F.col("r") * F.col("r")).alias("rr"),
                       F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rz")).first()
     rhs_total = rhs.agg(F.sum("zv")).first()[0]
-    x_m, r_m = 0.0, start["q"] - rhs_total
+    x_m, r_m = 0.0, head["q"] - rhs_total
     p_m = r_m / d_m
     rz = r_m * r_m / d_m + start["rz"]
     rr0 = rr = r_m * r_m + start["rr"]
     for _ in range(max_rounds):
         if rr <= (tolerance ** 2) * rr0:
             break
-        zv = z_w_z(state.select("course_id", "p"), p_m, F.col("p"))
+        zv = times_matrix_part(p_m, state.select("course_id", "p"))
         step = state.join(zv, "course_id").withColumn(
             "ap", F.col("n") * F.lit(p_m) + (F.col("n") + 1) * F.col("p") - F.col("zv")).checkpoint()
         agg = step.agg(F.sum(F.col("n") * F.col("p")).alias("np"), F.sum("zv").alias("zv"),
@@ -93,7 +95,7 @@ def ridge_effects(rows: DataFrame, tolerance: float = 1e-7, max_rounds: int = 50
         p_m = r_m / d_m + beta * p_m
         state = moved.withColumn("p", F.col("r") / F.col("d") + F.lit(beta) * F.col("p"))
         rz = rz_new
-    data.unpersist()
+    pairs.unpersist()
     return x_m, state.select("course_id", F.col("n").cast("bigint").alias("n"), "q_sum",
                              F.col("x").alias("b"))
 
