@@ -122,3 +122,15 @@ def test_room_directory(spark):
     tb = Tables.from_frames(spark, {"rooms": rooms, "buildings": buildings})
     got = sorted(map(tuple, room_directory(spark, tb).collect()))
     assert got == [(1, "106A", 1, "Science Hall"), (2, "12", 9, None)]
+
+
+def test_export_replaces_the_folder_and_keeps_the_old_copy(spark):
+    from campus.sources.csv_io import export_csv_atomically
+    target = os.path.join(tempfile.mkdtemp(prefix="campus-export-"), "grades")
+    first = spark.createDataFrame([(1, "A", 4.0)], SCHEMAS["grades"])
+    second = spark.createDataFrame([(2, "B+", 3.5), (3, " B ", None)], SCHEMAS["grades"])
+    assert export_csv_atomically(spark, first, target) is None
+    replaced = export_csv_atomically(spark, second, target)
+    assert replaced and os.path.isdir(replaced.replace("file:", ""))
+    back = sorted(map(tuple, read_csv_table(spark, target, SCHEMAS["grades"]).collect()))
+    assert back == [(2, "B+", 3.5), (3, " B ", None)]
