@@ -28,18 +28,21 @@ from campus.sources.tables import tables_of
 TWO_PROGRAMS = ("Computer Science", "Data Science")
 
 
-def semester_rows(tables, students=None, grades_how="left", offerings=None) -> DataFrame:
+def semester_rows(tables, students=None, grades_how="left", offerings=None,
+                  prefilter=False) -> DataFrame:
     """Current enrollments with grade, points, year and semester.
 
-    ``grades_how='left'`` keeps enrollments whose grade is not posted.
+    ``grades_how='left'`` keeps enrollments whose grade is not posted;
+    ``prefilter`` restricts the raw rows to selective ``students`` or
+    ``offerings`` before deduplication.
     """
-    rows = current(tables, students=students, offerings=offerings)
+    rows = current(tables, students=students, offerings=offerings, prefilter=prefilter)
     rows = with_grades(rows, tables, how=grades_how)
     return with_terms(rows, tables, columns=("semester", "year", "start_date", "end_date"))
 
 
-def rollup_of(tables, students=None, keys=(), grades_how="left") -> DataFrame:
-    return semester_rollup(semester_rows(tables, students, grades_how), keys=keys)
+def rollup_of(tables, students=None, keys=(), grades_how="left", prefilter=False) -> DataFrame:
+    return semester_rollup(semester_rows(tables, students, grades_how, prefilter=prefilter), keys=keys)
 
 
 def student_term_rollup(spark, source) -> DataFrame:
@@ -102,7 +105,7 @@ def all_passed_by_classification(spark, source, programs=TWO_PROGRAMS) -> DataFr
     """Per semester and class band, students who passed every posted grade
     that semester with C or better; class by credits earned before it."""
     tables = tables_of(spark, source)
-    roll = rollup_of(tables, program_students(tables, programs))
+    roll = rollup_of(tables, program_students(tables, programs), prefilter=True)
     roll = roll.withColumn("before", F.col("cum_earned_credits") - F.col("earned_credits"))
     passed = roll.filter((F.col("graded") > 0) & F.col("all_passed"))
     labelled = classify(passed, "before", tables.small("class_bands"))
@@ -121,7 +124,7 @@ def under_enrolled_offerings(spark, source, departments=tuple(DEFAULT_DEPARTMENT
     """
     tables = tables_of(spark, source)
     offerings = department_offerings(tables, departments, course_columns=("course_title",))
-    counts = (current(tables, offerings=offerings.select("offering_id"))
+    counts = (current(tables, offerings=offerings.select("offering_id"), prefilter=True)
               .groupBy("offering_id").agg(F.count(F.lit(1)).alias("students")))
     out = (offerings.join(counts, "offering_id", "left")
            .join(tables.small("terms").select("term_id", "year", "semester"), "term_id", "left")
@@ -135,14 +138,14 @@ def gpa_distribution_by_semester(spark, source, programs=TWO_PROGRAMS) -> DataFr
     """Every semester: students counted once by their semester GPA in eight
     half-open bands."""
     tables = tables_of(spark, source)
-    roll = rollup_of(tables, program_students(tables, programs)).filter(F.col("graded") > 0)
+    roll = rollup_of(tables, program_students(tables, programs), prefilter=True).filter(F.col("graded") > 0)
     gpa = F.col("points") / F.col("graded")
     return roll.groupBy("year", "semester").agg(*gpa_band_counts_half_open(gpa))
 
 
 def _standing_changes(tables, departments, threshold, entering: bool) -> DataFrame:
     students = department_students(tables, departments, ("first_name", "last_name"))
-    roll = rollup_of(tables, students, keys=("first_name", "last_name"))
+    roll = rollup_of(tables, students, keys=("first_name", "last_name"), prefilter=True)
     roll = with_neighbours(roll, ("cum_gpa", "year", "semester"))
     gpa, prev = F.col("cum_gpa"), F.col("prev_cum_gpa")
     if entering:

@@ -79,7 +79,8 @@ def _graded_subset(tables, programs, *, in_progress: bool, offerings=None):
     """Current enrollments with a known grade of students in ``programs``,
     optionally only in the given ``offerings``; restricted before the
     versions are compared."""
-    rows = current(tables, students=program_students(tables, programs), offerings=offerings)
+    rows = current(tables, students=program_students(tables, programs), offerings=offerings,
+                   prefilter=True)
     rows = with_grades(rows, tables)
     if not in_progress:
         rows = rows.filter(F.col("grade_id") != IN_PROGRESS_GRADE_ID)
@@ -93,7 +94,7 @@ def classification_count(spark, source, programs=("Computer Science",),
     One row holding the count, or no row when it is zero.
     """
     tables = tables_of(spark, source)
-    rows = with_grades(current(tables, students=program_students(tables, programs)), tables)
+    rows = with_grades(current(tables, students=program_students(tables, programs), prefilter=True), tables)
     per_student = rows.groupBy("student_id", "program_id").agg(
         F.sum("quality_point").alias("points"))
     labelled = classify(per_student, "points", tables.small("class_bands"))
@@ -178,7 +179,7 @@ def gpa_distribution(spark, source, semester="Spring", year=2021,
 
 def _term_gpa_below(tables, departments):
     students = department_students(tables, departments, ("first_name", "middle_name", "last_name"))
-    rows = with_grades(current(tables, students=students), tables)
+    rows = with_grades(current(tables, students=students, prefilter=True), tables)
     rows = with_terms(rows.filter(F.col("grade_id") != IN_PROGRESS_GRADE_ID), tables)
     return rows.groupBy("student_id", "term_id", "first_name", "middle_name", "last_name",
                         "year", "semester", "start_date", "end_date").agg(
