@@ -110,7 +110,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
 def current_enrollments(tables: Tables, as_of=None, with_offering: bool = False,
                         raw: DataFrame | None = None, students: DataFrame | None = None,
-                        offerings: DataFrame | None = None, prefilter: bool = False) -> DataFrame:
+                        offerings: DataFrame | None = None, prefilter: bool | str = False) -> DataFrame:
     """The current enrollment table: validated, deduplicated, latest versions.
 
     Whether an offering or student exists is a property of the whole
@@ -127,16 +127,17 @@ def current_enrollments(tables: Tables, as_of=None, with_offering: bool = False,
     section, plus any extra columns of restricted ``students`` or
     ``offerings`` frames. Restricting either is exact for the same reason,
     so a report on some programs or departments keeps only their pairs.
-    With ``prefilter`` (for selective restrictions), the raw rows are first
-    semi-joined to the restricted keys, so only those pairs are deduplicated;
-    while the key sets are small the semi-joins are broadcast filters.
+    With ``prefilter`` (for selective restrictions; ``"students"`` or
+    ``"offerings"`` for one side only), the raw rows are first semi-joined to
+    the restricted keys, so only those pairs are deduplicated; while the key
+    sets are small the semi-joins are broadcast filters.
     """
     raw = tables.enrollments if raw is None else raw
     if as_of is not None:
         raw = raw.filter(F.col("recorded_at") <= _as_timestamp(as_of))
-    if prefilter and students is not None:
+    if prefilter in (True, "students") and students is not None:
         raw = raw.join(students.select("student_id"), "student_id", "left_semi")
-    if prefilter and offerings is not None:
+    if prefilter in (True, "offerings") and offerings is not None:
         raw = raw.join(offerings.select("offering_id"), "offering_id", "left_semi")
     grades = tables.small("grades").select("grade_id", F.lit(True).alias("_known_grade"))
     graded_ok = (raw.select(*ENROLLMENT_COLUMNS).join(grades, "grade_id", "left")

@@ -269,7 +269,7 @@ def current_term_roster(spark, source, year=2026, semester="Fall") -> DataFrame:
     terms = tables.small("terms").filter((F.col("year") == year) & (F.col("semester") == semester))
     offerings = tables.offerings.join(terms.select("term_id"), "term_id")
     students = tables.students.select("student_id", "first_name", "last_name")
-    rows = current(tables, students=students, offerings=offerings, prefilter=True)
+    rows = current(tables, students=students, offerings=offerings, prefilter="offerings")
     rows = with_grades(rows, tables, how="left")
     rows = rows.join(tables.courses.select("course_id", "course_number", "course_title"), "course_id")
     return rows.select("offering_id", "term_id", "section", "course_number", "course_title",
