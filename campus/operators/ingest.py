@@ -108,6 +108,17 @@ def latest_versions(rows: DataFrame) -> DataFrame:
                 .drop("_version"))
 
 
+# Largest restricted key set used as a broadcast filter before deduplication.
+PREFILTER_KEY_LIMIT = 1_000_000
+
+
+def _keep_keys(raw: DataFrame, restricted: DataFrame, key: str) -> DataFrame:
+    keys = restricted.select(key).distinct()
+    if keys.count() > PREFILTER_KEY_LIMIT:
+        return raw
+    return raw.join(F.broadcast(keys), key, "left_semi")
+
+
 def current_enrollments(tables: Tables, as_of=None, with_offering: bool = False,
                         raw: DataFrame | None = None, students: DataFrame | None = None,
                         offerings: DataFrame | None = None, prefilter: bool | str = False) -> DataFrame:
@@ -129,16 +140,19 @@ def current_enrollments(tables: Tables, as_of=None, with_offering: bool = False,
     so a report on some programs or departments keeps only their pairs.
     With ``prefilter`` (for selective restrictions; ``"students"`` or
     ``"offerings"`` for one side only), the raw rows are first semi-joined to
-    the restricted keys, so only those pairs are deduplicated; while the key
-    sets are small the semi-joins are broadcast filters.
+    the restricted keys, so only those pairs are deduplicated. The key set is
+    counted first and used only as a broadcast filter of at most
+    PREFILTER_KEY_LIMIT keys; a larger set is skipped (the joins after
+    deduplication still apply it exactly), so the filter never shuffles the
+    log by a possibly hot key.
     """
     raw = tables.enrollments if raw is None else raw
     if as_of is not None:
         raw = raw.filter(F.col("recorded_at") <= _as_timestamp(as_of))
     if prefilter in (True, "students") and students is not None:
-        raw = raw.join(students.select("student_id"), "student_id", "left_semi")
+        raw = _keep_keys(raw, students, "student_id")
     if prefilter in (True, "offerings") and offerings is not None:
-        raw = raw.join(offerings.select("offering_id"), "offering_id", "left_semi")
+        raw = _keep_keys(raw, offerings, "offering_id")
     grades = tables.small("grades").select("grade_id", F.lit(True).alias("_known_grade"))
     graded_ok = (raw.select(*ENROLLMENT_COLUMNS).join(grades, "grade_id", "left")
                  .filter(F.col("grade_id").isNull() | F.col("_known_grade").isNotNull())
