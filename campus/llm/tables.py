@@ -7,34 +7,37 @@ import uuid
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from campus.session import ensure_checkpoint_dir
 
 
-def write_table(df: DataFrame, name: str, **options: str) -> DataFrame:
-    """Write ``df`` once to the cluster's shared checkpoint folder and read it.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder below the cluster's shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, name: str, path: str | None = None, **options: str) -> DataFrame:
+    """Write ``df`` once, by default to a new shared folder, and read it back.
 
     Later steps start from the files, so a lost executor never sends the job
-    back further than this table. Each call writes to a folder of its own.
+    back further than this table.
     """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = path or new_folder(spark, name)
     df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_running_total(df: DataFrame, order: list, value: str, total: str) -> DataFrame:
-    """Add ``total``: the sum of ``value`` over all rows earlier in ``order``.
+def write_in_order(df: DataFrame, order: list, value: str, total: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` in the given order, with running totals inside each range.
 
     Rows are range-partitioned and sorted, so no single task sees the whole
-    order. Each partition adds up its own rows; the sum of the partitions
-    before it is then added. Only that last step looks at all partitions, and
-    it holds one row for each. The rows are written in the given order.
-    ``value`` is a long without nulls. Among rows equal in ``order``, which one
-    comes first is open, so ``order`` should tell different rows apart.
+    order. ``total`` holds the sum of ``value`` (a long without nulls) over the
+    earlier rows of the same range, ``range_number_`` the range's place in the
+    order. ``add_range_starts`` turns these into totals over all rows.
     """
     schema = StructType(df.schema.fields
                         + [StructField("range_number_", LongType()), StructField(total, LongType())])
@@ -46,19 +49,32 @@ def with_running_total(df: DataFrame, order: list, value: str, total: str) -> Da
                 continue
             values = batch.column(value).cast(pa.int64())
             sums = pc.add(pc.cumulative_sum(values), carried)
-            before = pc.subtract(sums, values)
             carried = sums[-1].as_py()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.repeat(pa.scalar(number, pa.int64()), batch.num_rows), before],
+                [*batch.columns, pa.repeat(pa.scalar(number, pa.int64()), batch.num_rows),
+                 pc.subtract(sums, values)],
                 names=[*batch.schema.names, "range_number_", total])
 
-    ranged = write_table(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                         .mapInArrow(add_within, schema), "ordered")
-    numbers = Window.orderBy("range_number_").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy("range_number_").agg(F.sum(value).alias("range_sum_"))
-               .select("range_number_",
-                       F.coalesce(F.sum("range_sum_").over(numbers), F.lit(0)).alias("range_start_")))
-    # One row per shuffle partition, so always small enough to broadcast.
-    return (ranged.join(F.broadcast(offsets), "range_number_")
+    return write_table(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .mapInArrow(add_within, schema), "ordered", path)
+
+
+def add_range_starts(ordered: DataFrame, value: str, total: str) -> DataFrame:
+    """Make ``total`` of ``write_in_order`` count the rows of all earlier ranges too."""
+    earlier = Window.orderBy("range_number_").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ordered.groupBy("range_number_").agg(F.sum(value).alias("range_sum_"))
+              .select("range_number_",
+                      F.coalesce(F.sum("range_sum_").over(earlier), F.lit(0)).alias("range_start_")))
+    # One row for each shuffle partition, so always small enough to broadcast.
+    return (ordered.join(F.broadcast(starts), "range_number_")
             .withColumn(total, F.col(total) + F.col("range_start_"))
             .drop("range_number_", "range_start_"))
+
+
+def with_running_total(df: DataFrame, order: list, value: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over all rows earlier in ``order``.
+
+    Among rows equal in ``order``, which one comes first is open, so ``order``
+    should tell different rows apart.
+    """
+    return add_range_starts(write_in_order(df, order, value, total), value, total)
