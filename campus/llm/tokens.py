@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -50,11 +49,28 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write a blank as U+0120.
+        self.starts_with_blank = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.starts_with_blank[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
         self.unknown: set[str] = set()
 
     def __missing__(self, piece: str) -> None:
         self.unknown.add(piece)
 
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces. Those with one blank, at the start, go through the
+        tokenizer as one text, which is cut again where a token starts with it."""
+        words = [p for p in pieces if p.rfind(" ") == 0]
+        ids = np.array(self.tokenizer.encode("".join(words), add_special_tokens=False).ids, dtype="<u4")
+        cuts = np.flatnonzero(self.starts_with_blank[ids]) * 4
+        if len(cuts) == len(words):
+            coded, cuts = ids.tobytes(), [*cuts.tolist(), None]
+            self.update(zip(words, map(coded.__getitem__, map(slice, cuts, cuts[1:]))))
+            pieces = [p for p in pieces if p.rfind(" ") != 0]
+        self.update(zip(pieces, (np.array(x.ids, dtype="<u4").tobytes() for x in
+                                 self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [PIECE.findall(text) for text in texts]
@@ -62,8 +78,7 @@ class PieceEncoder(dict):
         new = list(self.unknown)
         self.unknown.clear()
         if new:
-            self.update(zip(new, (array("I", x.ids).tobytes() for x in
-                                  self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            self.learn(new)
             for found, p in zip(coded, pieces):
                 at = -1
                 for _ in range(found.count(None)):
