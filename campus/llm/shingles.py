@@ -25,6 +25,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def reseeded(hashes: np.ndarray, number: int) -> np.ndarray:
+    """The values of another hash function for the same elements."""
+    return mix(hashes + np.uint64(number * int(BASE) % (1 << 64)))
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``SLICE_BYTES`` of text, one row at least."""
     sizes = np.cumsum(pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
