@@ -8,30 +8,37 @@ from pyspark.sql import functions as F
 from campus.session import ensure_checkpoint_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst``. Each round
-    every vertex takes the smallest label among itself and its neighbours
-    (a join of the edge list with the labels and a grouped ``min``), until a
-    round changes nothing; the number of rounds is the longest shortest path
-    within a component. Labels are checkpointed to the session's checkpoint
-    folder every round, so the plan stays one round deep and a lost executor
-    recomputes at most one round.
+    ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst``. In each round
+    every vertex takes the smallest label among itself and its neighbours, and
+    then the label which that vertex has itself. The second step halves the
+    way still to go, so even long chains need few rounds. The rounds end when
+    one changes nothing. With ``max_rounds``, a graph that needs more raises an
+    error instead of returning unfinished labels. Labels are checkpointed to
+    the session's checkpoint folder every round, so the plan stays one round
+    deep and a lost executor recomputes at most one round.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .distinct().checkpoint())
     labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"components were not settled after {max_rounds} rounds")
+        rounds += 1
         offered = (both.join(labels, both.src == labels.id)
                    .select(F.col("dst").alias("id"), F.col("component")))
-        updated = (labels.unionByName(offered).groupBy("id")
-                   .agg(F.min("component").alias("component")).checkpoint())
+        lowest = (labels.unionByName(offered).groupBy("id")
+                  .agg(F.min("component").alias("component")))
+        ahead = labels.select(F.col("id").alias("component"), F.col("component").alias("further"))
+        updated = (lowest.join(ahead, "component")
+                   .select("id", F.least("component", "further").alias("component")).checkpoint())
         changed = (updated.join(labels.withColumnRenamed("component", "old"), "id")
                    .filter(F.col("component") != F.col("old")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
