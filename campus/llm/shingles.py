@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space in the sense of all shingle operators: blank and \t \n \v \f \r.
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -32,7 +33,7 @@ def reseeded(hashes: np.ndarray, number: int) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``SLICE_BYTES`` of text, one row at least."""
-    sizes = np.cumsum(pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0
@@ -48,7 +49,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     the words ``starts[i]`` to ``starts[i + 1]``; null has none. A word's hash is
     a polynomial of its bytes, from differences of running sums.
     """
-    joined = pa.compute.fill_null(texts, "").cast(pa.large_binary())
+    joined = pc.fill_null(texts, "").cast(pa.large_binary())
     offsets = np.frombuffer(joined.buffers()[1], dtype=np.int64)[joined.offset:joined.offset + len(joined) + 1]
     data = np.frombuffer(joined.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
