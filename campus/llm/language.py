@@ -130,6 +130,18 @@ def with_language(docs: DataFrame, langs: list[str], probabilities: np.ndarray,
     return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(predict, schema)
 
 
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without those in no language, columns unchanged.
+
+    The languages are learnt from the rows that name one. A missing ``lang`` is
+    filled with the language found; given ones stay.
+    """
+    model = learn_languages(docs)
+    found = with_language(docs, *model, kept=docs.columns, lang="found_lang_", score="found_score_")
+    return (found.filter(F.col("found_lang_") != UNKNOWN)
+            .withColumn("lang", F.coalesce("lang", "found_lang_")).select(*docs.columns))
+
+
 def held_out():
     """A quarter of the documents, by checksum of their id, is kept from training."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))

@@ -137,11 +137,15 @@ def similar_by_registers(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "bands_a", "bands_b").mapInArrow(estimate, "a long, b long")
 
 
+def small_or_shuffled(ids: DataFrame) -> DataFrame:
+    """Write ``ids`` and mark them for broadcast if their count allows it; else Spark shuffles them."""
+    ids = write_table(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    ids = write_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = small_or_shuffled(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     def collect(batches):
         for batch in batches:
@@ -198,6 +202,12 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` without those that ``groups`` doesn't keep, all columns unchanged."""
+    left_out = small_or_shuffled(groups.filter("NOT kept").select(F.col("doc_id").alias("left_out_id")).distinct())
+    return docs.join(left_out, docs["doc_id"] == left_out["left_out_id"], "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return group_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
