@@ -15,10 +15,12 @@ from pyspark.sql.types import StringType
 def match_key(text: Column) -> Column:
     """Key for matching a name ignoring case and trailing white space.
 
-    Spark's ``lower`` is Unicode-aware; trailing blanks, tabs and other
-    white space are removed. Leading blanks are kept.
+    Case is folded through upper case, so ``ß`` matches ``SS``. White space at
+    the end goes in all its Unicode forms, no-break and em spaces included.
+    Leading blanks are kept.
     """
-    return F.lower(F.regexp_replace(text, r"\s+$", ""))
+    # Spark would reduce lower(upper(x)) to lower(x), so the blanks go in between.
+    return F.lower(F.regexp_replace(F.upper(text), r"(?U)\s+$", ""))
 
 
 def name_in(column: Column, names: Iterable[str] | None) -> Column:

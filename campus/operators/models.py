@@ -72,9 +72,11 @@ def ridge_effects(rows: DataFrame, tolerance: float = 1e-7, max_rounds: int = 50
     p_m = r_m / d_m
     rz = r_m * r_m / d_m + start["rz"]
     rr0 = rr = r_m * r_m + start["rr"]
-    for _ in range(max_rounds):
-        if rr <= (tolerance ** 2) * rr0:
-            break
+    rounds = 0
+    while rr > (tolerance ** 2) * rr0:
+        if rounds >= max_rounds:
+            raise RuntimeError(f"course effects did not converge within {max_rounds} rounds")
+        rounds += 1
         zv = times_matrix_part(p_m, state.select("course_id", "p"))
         step = state.join(zv, "course_id").withColumn(
             "ap", F.col("n") * F.lit(p_m) + (F.col("n") + 1) * F.col("p") - F.col("zv")).checkpoint()

@@ -28,24 +28,22 @@ def current_store(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def merge_rows(spark: SparkSession, tables: Tables, store_root: str, rows: DataFrame,
-               batch_ids: Sequence[str]) -> bool:
+               batch_ids: Sequence[str]) -> None:
     """Merge raw ``rows`` (the union of ``batch_ids``) into the current table.
 
-    Returns False, changing nothing, when every batch id is already applied.
+    Merging rows that are already in the table changes nothing, so a batch
+    whose fate is unknown is simply merged again.
     """
     store = current_store(spark, store_root)
-    done = store.committed_batches()
-    if all(b in done for b in batch_ids):
-        return False
     flagged = flag_records(tables, rows.select(*ENROLLMENT_COLUMNS),
                            offerings=tables.offerings.select("offering_id"))
     tag = "-".join(batch_ids[:1] + batch_ids[-1:])
     (flagged.filter(F.col("reason").isNotNull()).select(*ENROLLMENT_COLUMNS, "reason")
-        .write.mode("overwrite").parquet(f"{store_root}/quarantine/batch={tag}"))
+        .withColumn("day", F.to_date("recorded_at"))
+        .write.mode("overwrite").partitionBy("day").parquet(f"{store_root}/quarantine/batch={tag}"))
     good = flagged.filter(F.col("reason").isNull()).select(*ENROLLMENT_COLUMNS)
     merged = latest_versions(store.read().unionByName(good))
     store.commit(merged, list(batch_ids))
-    return True
 
 
 def apply_batches(spark: SparkSession, tables: Tables, store_root: str,

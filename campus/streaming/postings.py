@@ -10,9 +10,24 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from campus.functions.grades import IN_PROGRESS_GRADE_ID, is_graded
 from campus.operators.store import VersionedTable
+from campus.sources.files import path_exists
 from campus.sources.tables import Tables
 from campus.streaming.current import record_stream
 
+
+
+def refuse_new_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Raise if ``output`` exists but ``checkpoint`` has no stream yet.
+
+    Totals and sink logs continue from the checkpoint they began with. Under a
+    new one, totals would start from zero and the sink would take new batches
+    for old ones.
+    """
+    if path_exists(spark, output) and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{output} was written under another checkpoint than {checkpoint}; "
+                         "restart from that one or write to a new folder")
+
+
 LATE_COLUMNS = ("student_id", "offering_id", "grade_id", "recorded_at", "term_id", "days_late")
 
 
@@ -25,6 +40,7 @@ def start_late_postings(spark: SparkSession, tables: Tables, input_dir: str, out
     store, which holds only the late rows, and appended to a Parquet sink
     whose log makes each row land exactly once across restarts.
     """
+    refuse_new_checkpoint(spark, checkpoint, f"{out_dir}/_spark_metadata")
     terms = tables.small("terms").filter(F.col("end_date").isNotNull()).select("term_id", "end_date")
     offerings = tables.offerings.select("offering_id", "term_id").join(terms, "term_id")
     late = (record_stream(spark, input_dir)
@@ -52,8 +68,10 @@ def start_daily_postings(spark: SparkSession, input_dir: str, store_root: str,
     There is no watermark, because rows arrive up to a year late and all
     must count; the aggregation state is one row per (day, channel), a
     few thousand rows per decade. Each trigger emits the updated windows,
-    which replace their rows in the stored table.
+    which replace their rows in the stored table. A batch that is replayed
+    after a failure replaces them by the same totals.
     """
+    refuse_new_checkpoint(spark, checkpoint, f"{store_root}/daily")
     counts = (record_stream(spark, input_dir)
               .groupBy(F.window("recorded_at", "1 day"), "source")
               .agg(F.count(F.lit(1)).alias("records"),
@@ -64,11 +82,8 @@ def start_daily_postings(spark: SparkSession, input_dir: str, store_root: str,
     store = VersionedTable(spark, f"{store_root}/daily", DAILY_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        if tag in store.committed_batches():
-            return
         kept = store.read().join(batch.select("day", "source"), ["day", "source"], "left_anti")
-        store.commit(kept.unionByName(batch), [tag])
+        store.commit(kept.unionByName(batch), [f"stream-{batch_id}"])
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -97,15 +112,12 @@ def start_registrations(spark: SparkSession, tables: Tables, input_dir: str, sto
     store = VersionedTable(spark, f"{store_root}/registrations", FIRST_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        if tag in store.committed_batches():
-            return
         firsts = batch.groupBy("student_id", "offering_id", "term_id").agg(
             F.min("recorded_at").alias("recorded_at"))
         merged = (store.read().unionByName(firsts)
                   .groupBy("student_id", "offering_id", "term_id")
                   .agg(F.min("recorded_at").alias("recorded_at")))
-        store.commit(merged, [tag])
+        store.commit(merged, [f"stream-{batch_id}"])
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -124,13 +124,41 @@ def test_room_directory(spark):
     assert got == [(1, "106A", 1, "Science Hall"), (2, "12", 9, None)]
 
 
-def test_export_replaces_the_folder_and_keeps_the_old_copy(spark):
-    from campus.sources.csv_io import export_csv_atomically
+def test_publishing_switches_readers_to_the_new_version(spark):
+    from campus.sources.csv_io import publish_csv, published_csv
     target = os.path.join(tempfile.mkdtemp(prefix="campus-export-"), "grades")
     first = spark.createDataFrame([(1, "A", 4.0)], SCHEMAS["grades"])
     second = spark.createDataFrame([(2, "B+", 3.5), (3, " B ", None)], SCHEMAS["grades"])
-    assert export_csv_atomically(spark, first, target) is None
-    replaced = export_csv_atomically(spark, second, target)
-    assert replaced and os.path.isdir(replaced.replace("file:", ""))
-    back = sorted(map(tuple, read_csv_table(spark, target, SCHEMAS["grades"]).collect()))
-    assert back == [(2, "B+", 3.5), (3, " B ", None)]
+    old = publish_csv(spark, first, target)
+    opened = read_csv_table(spark, published_csv(spark, target), SCHEMAS["grades"])
+    publish_csv(spark, second, target)
+    back = read_csv_table(spark, published_csv(spark, target), SCHEMAS["grades"])
+    assert sorted(map(tuple, back.collect())) == [(2, "B+", 3.5), (3, " B ", None)]
+    # A reader that started on the old version still gets all of it.
+    assert list(map(tuple, opened.collect())) == [(1, "A", 4.0)] and os.path.isdir(old)
+
+
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark):
+    from campus.sources.csv_io import write_csv
+    rows = [(1, "two\nlines", 'say "hi", all'), (2, "", " blank "), (3, "crlf\r\nline", None)]
+    path = os.path.join(tempfile.mkdtemp(prefix="campus-csv-"), "employees")
+    write_csv(spark.createDataFrame(rows, SCHEMAS["employees"]), path)
+    assert sorted(map(tuple, read_csv_table(spark, path, SCHEMAS["employees"]).collect())) == rows
+
+
+def test_csv_refuses_text_that_reads_as_null(spark):
+    from campus.sources.csv_io import write_csv
+    path = os.path.join(tempfile.mkdtemp(prefix="campus-csv-"), "employees")
+    with pytest.raises(Exception, match="column last_name holds the text NULL"):
+        write_csv(spark.createDataFrame([(1, "Ann", "NULL")], SCHEMAS["employees"]), path)
+
+
+def test_conform_table_knows_the_student_headers_and_refuses_others(spark):
+    from campus.sources.csv_io import CsvHeaderError, conform_table
+    raw = spark.createDataFrame([("1", "Ann", "Lee", None, "H1")],
+                                "StudentID string, StudentFName string, StudentLName string, StudentMName string, "
+                                "USCBID string")
+    got = conform_table(raw, SCHEMAS["students"]).first()
+    assert (got.student_id, got.first_name, got.last_name, got.middle_name, got.campus_id) == (1, "Ann", "Lee", None, "H1")
+    with pytest.raises(CsvHeaderError, match="Nickname"):
+        conform_table(raw.withColumnRenamed("USCBID", "Nickname"), SCHEMAS["students"])

@@ -214,3 +214,19 @@ def test_null_grade_rows_are_enrolled_but_not_graded(spark):
     head = rows(activity.offering_headcount(spark, tb).filter(F.col("offering_id") == 102))
     assert head == [{"offering_id": 102, "course_id": 10, "term_id": 2, "students": 1, "graded": 0,
                      "passed": 0, "in_progress": 0, "ungraded": 1}]
+
+
+def test_names_match_across_case_forms_and_unicode_blanks(spark):
+    from campus.functions.names import name_in
+    names = ["Stra\u00dfe", "STRASSE\u00a0", "strasse \u2003", " Strasse"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    assert [r.name for r in rows.filter(name_in(F.col("name"), ["strasse"])).collect()] == names[:3]
+
+
+def test_components_raise_when_the_round_limit_is_too_low(spark):
+    from campus.operators.graph import connected_components
+    vertices = spark.range(6)
+    edges = spark.range(5).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        connected_components(vertices, edges, max_rounds=1)
+    assert {r.component for r in connected_components(vertices, edges).collect()} == {0}
