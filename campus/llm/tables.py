@@ -31,13 +31,27 @@ def write_table(df: DataFrame, name: str, path: str | None = None, **options: st
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_in_order(df: DataFrame, order: list, value: str, total: str, path: str | None = None) -> DataFrame:
+def spread_by_range(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Partition ``df`` into ranges of a numeric column, like ``repartitionByRange``.
+
+    The limits come from ``keys``, a cheap table with the same values, so rows of
+    ``df`` that are costly to make are made only once.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limits = keys.agg(F.percentile_approx(column, [i / n for i in range(1, n)] or [0.5], F.lit(100 * n))).first()[0]
+    earlier = F.filter(F.array(*map(F.lit, sorted(set(limits or [])))), lambda limit: limit < F.col(column))
+    return df.repartitionById(n, F.coalesce(F.greatest(F.size(earlier), F.lit(0)), F.lit(0)))
+
+
+def write_in_order(df: DataFrame, order: list, value: str, total: str, path: str | None = None,
+                   keys: DataFrame | None = None) -> DataFrame:
     """Write ``df`` in the given order, with running totals inside each range.
 
     Rows are range-partitioned and sorted, so no single task sees the whole
     order. ``total`` holds the sum of ``value`` (a long without nulls) over the
     earlier rows of the same range, ``range_number_`` the range's place in the
-    order. ``add_range_starts`` turns these into totals over all rows.
+    order. ``add_range_starts`` turns these into totals over all rows. With
+    ``keys``, the first column of ``order`` is spread by ``spread_by_range``.
     """
     schema = StructType(df.schema.fields
                         + [StructField("range_number_", LongType()), StructField(total, LongType())])
@@ -55,8 +69,8 @@ def write_in_order(df: DataFrame, order: list, value: str, total: str, path: str
                  pc.subtract(sums, values)],
                 names=[*batch.schema.names, "range_number_", total])
 
-    return write_table(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                       .mapInArrow(add_within, schema), "ordered", path)
+    ranges = df.repartitionByRange(*order) if keys is None else spread_by_range(df, keys, order[0])
+    return write_table(ranges.sortWithinPartitions(*order).mapInArrow(add_within, schema), "ordered", path)
 
 
 def add_range_starts(ordered: DataFrame, value: str, total: str) -> DataFrame:

@@ -28,11 +28,14 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 # Token boundaries always fall between a character that is not white space and
-# a following blank or line feed, so texts can be cut there and each piece
-# encoded once. A cut is only made after a character that no Unicode version
-# counts as white space.
+# a following blank or line feed, and between a letter and a following ASCII
+# character that is none. So texts can be cut there and each piece encoded once.
+# A cut is only made after a character that no Unicode version counts as white
+# space, and after letters that all versions count as such.
 ANY_SPACE = r"\s\x1c-\x1f\x85\xa0\u180e\u200b\u2060\ufeff"
-PIECE = re.compile(rf"[ \n]?[^ \n]*(?:(?<=[{ANY_SPACE}])[ \n][^ \n]*)*")
+LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+PIECE = re.compile(rf"[ \n]?[{LETTERS}]+(?![^\x00-@\[-`{{-\x7f])"
+                   rf"|[ \n]?[^ \n]*(?:(?<=[{ANY_SPACE}])[ \n][^ \n]*)*")
 REMEMBERED_PIECES = 1_000_000
 REMEMBERED_LENGTH = 48
 
@@ -180,7 +183,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                     names=["doc_id", "n_tokens", "control", "data"])
 
     coded = tokens.mapInArrow(code, "doc_id long, n_tokens long, control binary, data binary")
-    write_in_order(coded, ["doc_id"], "n_tokens", "start", f"{path}/documents")
+    write_in_order(coded, ["doc_id"], "n_tokens", "start", f"{path}/documents", keys=tokens)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
