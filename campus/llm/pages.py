@@ -40,6 +40,7 @@ MARKED = re.compile(
     r"notices?|alert|newsletter|subscribe|signup|login|paywall|sidebar|menu|navbar|nav|navigation|breadcrumbs?|toolbar|"
     r"share|sharing|social|related|recommended|comments?|commentlist|disqus|respond|replies|footer|contentinfo|"
     r"complementary|popup|modal|overlay|widget|search)(?![a-z])")
+CUT_TAG = re.compile(r"<[!/?a-zA-Z]")
 PAGE_HEADER = re.compile(r"(?<![a-z])(header|masthead|topbar)(?![a-z])")
 
 
@@ -57,6 +58,9 @@ class PageTree(HTMLParser):
         self.pending: list[str] = []
         self.pending_at = 0
         self.feed(html)
+        # A page cut off inside a tag or comment ends before it.
+        if CUT_TAG.match(self.rawdata):
+            self.rawdata = ""
         self.close()
         self.end_block()
         while self.open:
