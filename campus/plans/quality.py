@@ -150,6 +150,6 @@ def room_directory(spark, source) -> DataFrame:
     building. Reads ``rooms`` (room_id, building_id, room) and
     ``buildings`` (building_id, building)."""
     tables = tables_of(spark, source)
-    rooms, buildings = tables["rooms"], tables["buildings"]
-    return (rooms.join(F.broadcast(buildings.select("building_id", "building")), "building_id", "left")
+    buildings = tables.small("buildings").select("building_id", "building")
+    return (tables["rooms"].join(buildings, "building_id", "left")
             .select("room_id", "room", "building_id", "building"))

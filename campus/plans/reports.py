@@ -69,7 +69,7 @@ def transcript_rows(tables, student_ids=None) -> DataFrame:
     return rows.select(*TRANSCRIPT_COLUMNS).distinct()
 
 
-def transcript(spark, source, student_ids=(100000000007, 100000000042)) -> DataFrame:
+def transcript(spark, source, student_ids=tuple(range(100000000000, 100000000020))) -> DataFrame:
     """Registrar transcript of the chosen students, ordered by term dates."""
     tables = tables_of(spark, source)
     return transcript_rows(tables, student_ids).orderBy("start_date", "end_date")

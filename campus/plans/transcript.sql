@@ -1,4 +1,4 @@
--- Transcript rows of two students: every current enrollment joined to its
+-- Transcript rows of twenty students: every current enrollment joined to its
 -- grade, student, level, program, term, course, subject and instructor.
 SELECT DISTINCT ce.student_id, s.first_name, s.middle_name, s.last_name, t.semester, t.year,
        p.program, sj.subject, c.course_number, sl.student_level, c.course_title, g.grade,
@@ -13,5 +13,5 @@ JOIN terms t ON t.term_id = ce.term_id
 JOIN courses c ON c.course_id = ce.course_id
 JOIN subjects sj ON sj.subject_id = c.subject_id
 JOIN employees em ON em.employee_id = ce.employee_id
-WHERE ce.student_id IN (100000000007, 100000000042)
+WHERE ce.student_id BETWEEN 100000000000 AND 100000000019
 ORDER BY t.start_date NULLS FIRST, t.end_date NULLS FIRST

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 TABLE_NAMES = (
     "enrollments", "students", "courses", "offerings", "employees", "terms",
     "grades", "class_bands", "student_levels", "programs", "subjects",
-    "departments",
+    "departments", "planned_enrollments", "rooms", "buildings",
 )
 
 # Reference tables whose size does not grow with the enrollment log. They

@@ -125,14 +125,14 @@ def test_room_directory(spark):
 
 
 def test_publishing_switches_readers_to_the_new_version(spark):
-    from campus.sources.csv_io import publish_csv, published_csv
+    from campus.sources.csv_io import publish_csv, published
     target = os.path.join(tempfile.mkdtemp(prefix="campus-export-"), "grades")
     first = spark.createDataFrame([(1, "A", 4.0)], SCHEMAS["grades"])
     second = spark.createDataFrame([(2, "B+", 3.5), (3, " B ", None)], SCHEMAS["grades"])
     old = publish_csv(spark, first, target)
-    opened = read_csv_table(spark, published_csv(spark, target), SCHEMAS["grades"])
+    opened = read_csv_table(spark, published(spark, target), SCHEMAS["grades"])
     publish_csv(spark, second, target)
-    back = read_csv_table(spark, published_csv(spark, target), SCHEMAS["grades"])
+    back = read_csv_table(spark, published(spark, target), SCHEMAS["grades"])
     assert sorted(map(tuple, back.collect())) == [(2, "B+", 3.5), (3, " B ", None)]
     # A reader that started on the old version still gets all of it.
     assert list(map(tuple, opened.collect())) == [(1, "A", 4.0)] and os.path.isdir(old)
