@@ -23,6 +23,9 @@ from campus.sources.schemas import SCHEMAS
 from campus.sources.tables import Tables
 
 
+TERM_BUCKETS = 4
+
+
 def current_store(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/current", SCHEMAS["enrollments"])
 
@@ -36,14 +39,15 @@ def merge_rows(spark: SparkSession, tables: Tables, store_root: str, rows: DataF
     """
     store = current_store(spark, store_root)
     flagged = flag_records(tables, rows.select(*ENROLLMENT_COLUMNS),
-                           offerings=tables.offerings.select("offering_id"))
+                           offerings=tables.offerings.select("offering_id", "term_id"))
     tag = "-".join(batch_ids[:1] + batch_ids[-1:])
     (flagged.filter(F.col("reason").isNotNull()).select(*ENROLLMENT_COLUMNS, "reason")
         .withColumn("day", F.to_date("recorded_at"))
         .write.mode("overwrite").partitionBy("day").parquet(f"{store_root}/quarantine/batch={tag}"))
-    good = flagged.filter(F.col("reason").isNull()).select(*ENROLLMENT_COLUMNS)
-    merged = latest_versions(store.read().unionByName(good))
-    store.commit(merged, list(batch_ids))
+    # Records of one day concern few terms. A term is cut further, so that a popular one is no single part.
+    part = F.concat_ws("-", F.coalesce("term_id", F.lit(0)), F.pmod(F.xxhash64("student_id"), F.lit(TERM_BUCKETS)))
+    good = flagged.filter(F.col("reason").isNull()).withColumn("part", part)
+    store.merge(good, lambda old, new: latest_versions(old.unionByName(new)), list(batch_ids))
 
 
 def apply_batches(spark: SparkSession, tables: Tables, store_root: str,

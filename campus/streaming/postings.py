@@ -82,8 +82,9 @@ def start_daily_postings(spark: SparkSession, input_dir: str, store_root: str,
     store = VersionedTable(spark, f"{store_root}/daily", DAILY_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        kept = store.read().join(batch.select("day", "source"), ["day", "source"], "left_anti")
-        store.commit(kept.unionByName(batch), [f"stream-{batch_id}"])
+        store.merge(batch.withColumn("part", F.year("day").cast("string")),
+                    lambda old, new: old.join(new, ["day", "source"], "left_anti").unionByName(new),
+                    [f"stream-{batch_id}"])
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -114,10 +115,9 @@ def start_registrations(spark: SparkSession, tables: Tables, input_dir: str, sto
     def merge(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("student_id", "offering_id", "term_id").agg(
             F.min("recorded_at").alias("recorded_at"))
-        merged = (store.read().unionByName(firsts)
-                  .groupBy("student_id", "offering_id", "term_id")
-                  .agg(F.min("recorded_at").alias("recorded_at")))
-        store.commit(merged, [f"stream-{batch_id}"])
+        store.merge(firsts.withColumn("part", F.col("term_id").cast("string")),
+                    lambda old, new: old.unionByName(new).groupBy("student_id", "offering_id", "term_id", "part")
+                    .agg(F.min("recorded_at").alias("recorded_at")), [f"stream-{batch_id}"])
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
