@@ -23,10 +23,12 @@ reports aggregate with map-side partial aggregation.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campus.session import ensure_checkpoint_dir
 from campus.sources.tables import Tables
 
 ENROLLMENT_COLUMNS = ("student_id", "offering_id", "grade_id", "credits",
@@ -205,3 +207,13 @@ def write_ingest(spark, source, out_root: str) -> dict[str, str]:
         .select(*ENROLLMENT_COLUMNS)
         .write.mode("overwrite").parquet(paths["current"]))
     return paths
+
+
+def enrollment_ingest_table(spark, source, out_root: str | None = None) -> DataFrame:
+    """Run the ingest job and return the current enrollment table it wrote.
+
+    Without ``out_root``, both tables go to a new folder below the session's
+    checkpoint folder.
+    """
+    out_root = out_root or f"{ensure_checkpoint_dir(spark)}/ingest-{uuid.uuid4().hex}"
+    return spark.read.parquet(write_ingest(spark, source, out_root)["current"])

@@ -15,16 +15,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campus.functions.grades import (PASS_POINTS, is_earning, is_graded,
                                      is_in_progress)
 from campus.functions.terms import semester_index, semester_rank
 
-ROLLUP_COLUMNS = (
-    "student_id", "year", "semester", "semester_rank", "enrolled", "graded", "points",
-    "earned_credits", "in_progress", "all_passed", "cum_points", "cum_graded",
-    "cum_earned_credits", "cum_gpa",
-)
+ROLLUP_SCHEMA = StructType.fromDDL(
+    "student_id long, year int, semester string, semester_rank int, enrolled long, graded long, points double, "
+    "earned_credits long, in_progress long, all_passed boolean, cum_points double, cum_graded long, "
+    "cum_earned_credits long, cum_gpa double")
+ROLLUP_COLUMNS = tuple(ROLLUP_SCHEMA.fieldNames())
 
 
 def semester_rollup(rows: DataFrame, keys=()) -> DataFrame:

@@ -12,6 +12,8 @@ rollup.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from campus.functions.bands import classify, gpa_band_counts_half_open
 from campus.functions.grades import (GRADUATION_CREDITS, IN_PROGRESS_GRADE_ID,
                                      PROBATION_THRESHOLD, is_earning, is_graded)
 from campus.functions.terms import semester_index, semester_of_index, semester_rank
-from campus.operators.rollup import ROLLUP_COLUMNS, semester_rollup, with_neighbours
+from campus.operators.rollup import ROLLUP_COLUMNS, ROLLUP_SCHEMA, semester_rollup, with_neighbours
+from campus.operators.store import VersionedTable
 from campus.plans.common import (current, department_offerings, department_students,
                                  program_students, with_grades, with_terms)
 from campus.plans.reports import DEFAULT_DEPARTMENTS, DEFAULT_PROBATION_DEPARTMENTS
+from campus.session import ensure_checkpoint_dir
 from campus.sources.tables import tables_of
 
 TWO_PROGRAMS = ("Computer Science", "Data Science")
@@ -51,37 +55,42 @@ def student_term_rollup(spark, source) -> DataFrame:
     return rollup_of(tables, grades_how="inner").select(*ROLLUP_COLUMNS)
 
 
-def write_student_term_rollup(spark, source, path: str, since_year: int | None = None) -> None:
-    """Write the rollup as a table partitioned by year.
-
-    With ``since_year``, only the year partitions from that year on are
-    rewritten (dynamic partition overwrite): a change to a semester's
-    enrollments alters that semester and, through the running totals, the
-    student's later ones, never earlier ones.
-    """
-    df = student_term_rollup(spark, source)
-    if since_year is not None:
-        df = df.filter(F.col("year") >= since_year)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if since_year else "static")
-       .partitionBy("year").parquet(path))
+def write_student_term_rollup(spark, source, path: str) -> None:
+    """Write the whole rollup, in one part for each year."""
+    rollup = student_term_rollup(spark, source)
+    store = VersionedTable(spark, path, ROLLUP_SCHEMA)
+    store.merge(rollup.withColumn("part", F.col("year").cast("string")), lambda old, new: new, [],
+                also=set(store.state()["parts"]))
 
 
-def refresh_student_term_rollup(spark, source, path: str, changed: DataFrame) -> int | None:
-    """Rewrite the stored rollup after ``changed`` enrollment records arrived.
+def refresh_student_term_rollup(spark, source, path: str, changed: DataFrame) -> None:
+    """Bring the stored rollup up to date after ``changed`` records arrived.
 
-    A change in a semester alters that semester and, through the running
-    totals, the student's later ones. So the year partitions from the
-    earliest year the changed records touch onward are rebuilt, and older
-    years stay as written. Returns that year, or None when nothing changed.
+    Only the students of these records are computed again, and only years in
+    which they have or had rows are rewritten. A year whose last row a
+    correction removes is removed too.
     """
     tables = tables_of(spark, source)
-    years = (changed.select("offering_id").join(tables.offerings.select("offering_id", "term_id"), "offering_id")
-             .join(tables.small("terms").select("term_id", "year"), "term_id")
-             .agg(F.min("year")).first()[0])
-    if years is None:
-        return None
-    write_student_term_rollup(spark, tables, path, since_year=int(years))
-    return int(years)
+    affected = changed.select("student_id").distinct()
+    students = tables.students.select("student_id").join(affected, "student_id", "left_semi")
+    rollup = rollup_of(tables, students, grades_how="inner", prefilter="students").select(*ROLLUP_COLUMNS)
+    store = VersionedTable(spark, path, ROLLUP_SCHEMA)
+    before = store.read().join(affected, "student_id", "left_semi").select("year").distinct().collect()
+    store.merge(rollup.withColumn("part", F.col("year").cast("string")),
+                lambda old, new: old.join(affected, "student_id", "left_anti").unionByName(new), [],
+                also={str(r["year"]) for r in before})
+
+
+def read_student_term_rollup(spark, path: str) -> DataFrame:
+    """The stored rollup that other reports read."""
+    return VersionedTable(spark, path, ROLLUP_SCHEMA).read()
+
+
+def student_term_rollup_table(spark, source, path: str | None = None) -> DataFrame:
+    """Write the rollup and return the stored table; by default below the checkpoint folder."""
+    path = path or f"{ensure_checkpoint_dir(spark)}/student-term-rollup-{uuid.uuid4().hex}"
+    write_student_term_rollup(spark, source, path)
+    return read_student_term_rollup(spark, path)
 
 
 def classification_headcount(spark, source, programs=None) -> DataFrame:

@@ -40,11 +40,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only when unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; it is used
-    as given. Only a session without one (a local run or a test) gets a
-    fresh local folder.
+    as given. Only a local session without one (as in tests) gets a fresh
+    local folder; on a cluster, executors could not see it, so that raises.
     """
     current = (spark.conf.get("spark.checkpoint.dir", None)
                or spark.sparkContext.getConf().get("spark.checkpoint.dir"))
+    if not current and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="campus-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", current)
