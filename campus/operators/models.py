@@ -114,21 +114,3 @@ def shrunk_effects(train: DataFrame, student_prior: float = 3.0, course_prior: f
     courses = with_a.groupBy("course_id").agg(
         (F.sum(F.col("q") - F.lit(m) - F.col("a")) / (F.count(F.lit(1)) + course_prior)).alias("b"))
     return m, students, courses
-
-
-def dense_ids(df: DataFrame, column: str, out: str, buckets: int | None = None) -> DataFrame:
-    """Number the distinct values of ``column`` 0, 1, 2, ... without a
-    single-partition window: values are hashed into ``buckets`` (by default
-    the session's shuffle partition count, so each numbering task stays a
-    partition's size), numbered within their bucket, and offset by the
-    sizes of earlier buckets (a ``buckets``-row table)."""
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = df.select(column).distinct().withColumn("_bucket", F.pmod(F.hash(column), F.lit(buckets)))
-    sizes = values.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_bucket", (F.sum("_size").over(Window.orderBy("_bucket")
-                                                          .rowsBetween(Window.unboundedPreceding, -1)))
-                           .alias("_offset"))
-    numbered = values.withColumn("_k", F.row_number().over(Window.partitionBy("_bucket").orderBy(column)))
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-            .select(column, (F.coalesce("_offset", F.lit(0)) + F.col("_k") - 1).cast("int").alias(out)))

@@ -15,16 +15,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from campus.functions.grades import (PASS_POINTS, is_earning, is_graded,
                                      is_in_progress)
 from campus.functions.terms import semester_index, semester_rank
 
-ROLLUP_SCHEMA = StructType.fromDDL(
-    "student_id long, year int, semester string, semester_rank int, enrolled long, graded long, points double, "
-    "earned_credits long, in_progress long, all_passed boolean, cum_points double, cum_graded long, "
-    "cum_earned_credits long, cum_gpa double")
+ROLLUP_SCHEMA = StructType([StructField(name, kind) for name, kind in (
+    ("student_id", LongType()), ("year", IntegerType()), ("semester", StringType()),
+    ("semester_rank", IntegerType()), ("enrolled", LongType()), ("graded", LongType()),
+    ("points", DoubleType()), ("earned_credits", LongType()), ("in_progress", LongType()),
+    ("all_passed", BooleanType()), ("cum_points", DoubleType()), ("cum_graded", LongType()),
+    ("cum_earned_credits", LongType()), ("cum_gpa", DoubleType()))])
 ROLLUP_COLUMNS = tuple(ROLLUP_SCHEMA.fieldNames())
 
 

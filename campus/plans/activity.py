@@ -222,11 +222,9 @@ def program_course_demand(spark, source) -> DataFrame:
 def top_students_by_program(spark, source, k=10, min_graded=12) -> DataFrame:
     """Top ``k`` students of each program by GPA, with competition ranking.
 
-    A program may hold a large share of all students, so ranking runs in two
-    steps: a local rank within (program, hash bucket of student) keeps only
-    rows ranked at most ``k`` there (a student's rank in the whole program is
-    never better than in a part of it, so nothing of the top is lost), and
-    the final rank runs on those few survivors.
+    A student's rank is one more than the number of students with a higher GPA.
+    So the ranking needs only each program's distinct GPAs with their counts,
+    however many students a program has or share one GPA.
     """
     tables = tables_of(spark, source)
     rows = with_grades(current(tables, students=program_students(tables)), tables)
@@ -234,13 +232,12 @@ def top_students_by_program(spark, source, k=10, min_graded=12) -> DataFrame:
            .groupBy("program_id", "student_id").agg(
                F.avg("quality_point").alias("gpa"), F.count(F.lit(1)).alias("graded"))
            .filter(F.col("graded") >= min_graded))
-    buckets = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-    local = Window.partitionBy("program_id", F.pmod(F.hash("student_id"), F.lit(buckets))).orderBy(
-        F.col("gpa").desc())
-    survivors = per.withColumn("_local", F.rank().over(local)).filter(F.col("_local") <= k)
-    final = Window.partitionBy("program_id").orderBy(F.col("gpa").desc())
-    return (survivors.withColumn("rank", F.rank().over(final)).filter(F.col("rank") <= k)
-            .select("program_id", "student_id", "gpa", "graded", "rank"))
+    higher = (Window.partitionBy("program_id").orderBy(F.col("gpa").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (per.groupBy("program_id", "gpa").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("rank", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).cast("int"))
+             .filter(F.col("rank") <= k).drop("n"))
+    return per.join(ranks, ["program_id", "gpa"]).select("program_id", "student_id", "gpa", "graded", "rank")
 
 
 def course_conflict_pairs(spark, source, min_students=25) -> DataFrame:

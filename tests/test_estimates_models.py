@@ -144,6 +144,25 @@ def test_recommendations_skip_taken_courses(spark, tb):
     assert recs.groupBy("student_id").count().agg(F.max("count")).first()[0] == 3
 
 
+def test_recommendations_beat_the_most_popular_courses(spark, tb):
+    """One course of each student is hidden; the lists should contain it more often."""
+    from pyspark.sql import Window
+    grades = insights._graded_rows(tb).groupBy("student_id", "course_id").agg(F.avg("q").alias("q"))
+    order = Window.partitionBy("student_id").orderBy(F.xxhash64("course_id", "student_id"))
+    rows = (grades.withColumns({"n": F.count("*").over(Window.partitionBy("student_id")), "at": F.row_number().over(order)})
+            .filter("n >= 5").persist())
+    hidden, known = rows.filter("at = 1").select("student_id", "course_id"), rows.filter("at > 1")
+    hits = insights.recommend_from(known, known.select("student_id", "course_id"), k=10).join(
+        hidden, ["student_id", "course_id"]).count()
+    popular = known.groupBy("course_id").count().orderBy(F.desc("count"), "course_id").limit(30)
+    open_to = (hidden.select("student_id").crossJoin(popular)
+               .join(known.select("student_id", "course_id"), ["student_id", "course_id"], "left_anti"))
+    best = Window.partitionBy("student_id").orderBy(F.desc("count"), "course_id")
+    popular_hits = (open_to.withColumn("rank", F.row_number().over(best)).filter("rank <= 10")
+                    .join(hidden, ["student_id", "course_id"]).count())
+    assert hits > popular_hits
+
+
 def test_segments_cover_every_enrolled_student(spark, tb):
     seg = insights.student_segments(spark, tb, k=4)
     assert seg.count() == rollup_of(tb).select("student_id").distinct().count()
