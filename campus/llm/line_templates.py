@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus.llm.tables import write_table
+from campus.llm.tables import small_or_shuffled, write_table
 
 FIELD = "<*>"
 LEADING_WORDS = 3
@@ -30,9 +30,12 @@ AGREEING = 0.7
 def parse_lines(docs: DataFrame) -> DataFrame:
     """doc_id, line (its place) and words of each line, variable fields replaced."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    masked = F.regexp_replace("content", r"\S*\d\S*", FIELD)
-    return (lines.select("doc_id", "line", F.regexp_extract_all(masked, F.lit(r"\S+"), F.lit(0)).alias("words"))
-            .filter(F.size("words") >= LEAST_WORDS)
+    # A look at the first words is enough to pass over short lines before all words are taken apart.
+    long_enough = F.col("content").rlike(rf"^\s*+(?:\S++\s++){{{LEAST_WORDS - 1}}}\S")
+    masked = F.when(F.col("content").rlike(r"\d"), F.regexp_replace("content", r"[^\s\d]*+\d\S*+", FIELD)).otherwise(
+        F.col("content"))
+    return (lines.filter(long_enough)
+            .select("doc_id", "line", F.split(F.btrim(masked, F.lit(" \t\r\f\v")), r"\s++").alias("words"))
             .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
 
 
@@ -48,6 +51,7 @@ def lines_of_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     # Repeats of a line say nothing about which of its words are fixed.
     leaves = (lines.groupBy("leaf", "fixed_line").agg(F.min(F.struct("doc_id", "line")).alias("at"))
               .groupBy("leaf").agg(F.count("*").alias("lines")).filter(F.col("lines") >= LEAST_LINES))
+    leaves = small_or_shuffled(leaves)
     words = write_table(
         parse_lines(docs).join(leaves, "leaf")
         .select("doc_id", "line", "leaf", "lines", F.xxhash64("words").alias("fixed_line"),

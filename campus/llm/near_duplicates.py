@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus.llm.shingles import mix, reseeded, shingle_hashes, text_slices, word_hashes
-from campus.llm.tables import write_table
+from campus.llm.tables import small_or_shuffled, write_table
 from campus.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -31,7 +31,6 @@ MANTISSA_BITS = 10
 COLLISION = 0.18 / 2 ** MANTISSA_BITS
 # An estimate this far below the threshold is over four standard deviations off.
 MARGIN = 4.1 * math.sqrt(0.8 * 0.2 / REGISTERS)
-BROADCAST_IDS = 1_000_000
 EMPTY = np.iinfo(np.uint64).max
 
 
@@ -137,12 +136,6 @@ def similar_by_registers(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "bands_a", "bands_b").mapInArrow(estimate, "a long, b long")
 
 
-def small_or_shuffled(ids: DataFrame) -> DataFrame:
-    """Write ``ids`` and mark them for broadcast if their count allows it; else Spark shuffles them."""
-    ids = write_table(ids, "ids")
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def verified_links(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     ids = small_or_shuffled(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())

@@ -13,6 +13,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from campus.session import ensure_checkpoint_dir
 
+BROADCAST_ROWS = 1_000_000
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """The path of a new folder below the cluster's shared checkpoint folder."""
@@ -31,6 +33,12 @@ def write_table(df: DataFrame, name: str, path: str | None = None, **options: st
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_or_shuffled(keys: DataFrame) -> DataFrame:
+    """Write ``keys`` and mark them for broadcast if their count allows it; else Spark shuffles them."""
+    keys = write_table(keys, "keys")
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def spread_by_range(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Partition ``df`` into ranges of a numeric column, like ``repartitionByRange``.
 
