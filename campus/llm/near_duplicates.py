@@ -5,7 +5,8 @@ zeros of the bucket's lowest hash and the bits that follow. Four neighbouring
 registers are a band. Documents that share a band are candidates: two texts with
 a similarity of 0.8 miss each other in all 32 bands about once in 20 million
 times. The registers then give an estimate of the similarity, and the full
-shingle sets decide.
+shingle sets decide. In each band's groups, all documents are first compared with
+a few centres. Then those that are not yet connected are compared with each other.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ COLLISION = 0.18 / 2 ** MANTISSA_BITS
 # An estimate this far below the threshold is over four standard deviations off.
 MARGIN = 4.1 * math.sqrt(0.8 * 0.2 / REGISTERS)
 EMPTY = np.iinfo(np.uint64).max
+# Large groups are compared in pairs of blocks of about this many documents.
+BLOCK = 256
 
 
 def lowest_in_buckets(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
@@ -101,12 +104,17 @@ def sketch(docs: DataFrame, length: int) -> DataFrame:
         sketch_batches, "doc_id long, n_shingles long, key_1 long, key_2 long, bands array<long>")
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that share a band.
+def register_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The estimated similarity of the sets behind each row of ``a`` and ``b``."""
+    return (np.count_nonzero(a == b, axis=1) / REGISTERS - COLLISION) / (1 - COLLISION)
 
-    In each band's groups, all documents are paired with the group's smallest
-    and largest id and with one picked by hash. That covers all pairs of small
-    groups and grows in proportion to large ones.
+
+def centre_pairs(sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents that share a band, one of them a centre.
+
+    The centres of each band's groups are the smallest and the largest id and one
+    picked by hash. These pairs connect most of a large group of near copies, and
+    their number grows in proportion to it. ``unconnected_pairs`` finds the rest.
     """
     bands = sketches.select("doc_id", F.posexplode("bands").alias("band", "registers"))
     centres = (bands.groupBy("band", "registers")
@@ -130,12 +138,56 @@ def similar_by_registers(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
                 continue
             a, b = (batch.column(c).flatten().to_numpy().view("<u2").reshape(-1, REGISTERS)
                     for c in ("bands_a", "bands_b"))
-            similarity = ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION)
-            yield batch.select(["a", "b"]).filter(pa.array(similarity >= SIMILAR_PERCENT / 100 - MARGIN))
+            yield batch.select(["a", "b"]).filter(
+                pa.array(register_similarity(a, b) >= SIMILAR_PERCENT / 100 - MARGIN))
 
     return pairs.select("a", "b", "bands_a", "bands_b").mapInArrow(estimate, "a long, b long")
 
 
+def unconnected_pairs(sketches: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a band, lie in different components and may be similar enough.
+
+    ``components`` has id and component; other documents are alone. Every such
+    pair is compared by its registers. A group is cut into blocks, and each pair
+    of blocks is compared on its own, so no task holds a whole large group.
+    """
+    labelled = write_table(
+        sketches.join(components, F.col("doc_id") == F.col("id"), "left")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), "bands"), "labelled")
+    members = labelled.select("doc_id", "component", F.posexplode("bands").alias("band", "registers"))
+    # The centres have covered all pairs of groups of three.
+    open_groups = (members.groupBy("band", "registers")
+                   .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+                   .filter("n > 3 AND low < high")
+                   .select("band", "registers", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = (members.join(open_groups, ["band", "registers"])
+             .select("doc_id", "band", "registers", own.alias("own"), other.alias("other"))
+             .join(labelled, "doc_id")
+             .groupBy("band", "registers", F.least("own", "other").alias("block_a"),
+                      F.greatest("own", "other").alias("block_b"))
+             .agg(F.collect_list(F.struct("doc_id", "component", "own", "bands")).alias("members")))
+
+    def compare(batches):
+        for batch in batches:
+            found = [np.empty((2, 0), dtype=np.int64)]
+            for cell, first, second in zip(*(batch.column(c) for c in ("members", "block_a", "block_b"))):
+                ids, component, block, bands = cell.values.flatten()
+                registers = bands.flatten().to_numpy().view("<u2").reshape(-1, REGISTERS)
+                ids, component, block = (x.to_numpy() for x in (ids, component, block))
+                one, two = (np.flatnonzero(block == x.as_py()) for x in (first, second))
+                for i in one:
+                    others = two[(component[two] != component[i]) & ((ids[two] > ids[i]) | (block[two] != block[i]))]
+                    near = others[register_similarity(registers[i], registers[others])
+                                  >= SIMILAR_PERCENT / 100 - MARGIN]
+                    if len(near):
+                        found.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["a", "b"])
+
+    return cells.select("members", "block_a", "block_b").mapInArrow(compare, "a long, b long").distinct()
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     ids = small_or_shuffled(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
@@ -165,6 +217,12 @@ def verified_links(pairs: DataFrame, docs: DataFrame, length: int, percent: int)
     return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify, "a long, b long")
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """The component of each document that has a link."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
 def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -181,10 +239,12 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
     classes = write_table(filled.groupBy(*key).agg(F.min("doc_id").alias("first_copy"),
                                                    F.first("bands").alias("bands")), "classes")
     distinct = classes.select(F.col("first_copy").alias("doc_id"), "bands")
-    pairs = write_table(similar_by_registers(candidate_pairs(distinct), distinct), "pairs")
+    pairs = write_table(similar_by_registers(centre_pairs(distinct), distinct), "pairs")
     links = write_table(verified_links(pairs, docs, length, percent), "links")
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    components = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    more = write_table(unconnected_pairs(distinct, linked_components(links)).join(pairs, ["a", "b"], "left_anti"),
+                       "more-pairs")
+    components = linked_components(links.unionByName(
+        write_table(verified_links(more, docs, length, percent), "more-links")))
     of_class = (classes.join(components, F.col("first_copy") == F.col("id"), "left")
                 .select(*(F.col(c).alias(f"class_{c}") for c in key),
                         F.coalesce("component", "first_copy").alias("component_id")))

@@ -60,3 +60,16 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 5, 9]
     assert group_near_duplicates(docs.limit(0)).count() == 0
     assert [r.kept for r in group_near_duplicates(frame(spark, [(None, "a b"), (None, "a b")])).collect()] == [True, True]
+
+
+def test_small_families_that_share_a_passage_are_all_found(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 140)
+    families = [f"{passage} {prose(rng, 10)}" for _ in range(300)]
+    texts = [edited(rng, family, 2) for family in families for _ in range(2)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    got = group_near_duplicates(frame(spark, rows)).collect()
+    expected = groups(rows)
+    assert len({component for _, component, _ in expected.values()}) > 100
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
