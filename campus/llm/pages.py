@@ -5,6 +5,10 @@ much of the text is links. Boilerplate has many tags and links for little text.
 The element whose children have the largest densities in sum holds the article.
 The lowest density on its path from the body is the threshold that neighbouring
 elements must reach to belong to it too.
+
+Names such as "sidebar" mark boilerplate, but also wrappers ("has-sidebar"). So
+the densest element is first found without regard to names, and no element that
+holds it is left out for its name.
 """
 
 from __future__ import annotations
@@ -40,15 +44,26 @@ MARKED = re.compile(
     r"notices?|alert|newsletter|subscribe|signup|login|paywall|sidebar|menu|navbar|nav|navigation|breadcrumbs?|toolbar|"
     r"share|sharing|social|related|recommended|comments?|commentlist|disqus|respond|replies|footer|contentinfo|"
     r"complementary|popup|modal|overlay|widget|search)(?![a-z])")
+# Reader comments are as dense as an article, so only their name tells them apart.
+COMMENTS = re.compile(r"(?<!\S)(comments?([-_](list|area|section|body))?|commentlist|disqus_thread|respond|replies)(?!\S)")
+# A name made of nothing but such words, unlike "social-policy".
+ONLY_MARKED = re.compile(rf"(?<!\S){MARKED.pattern}([-_]{MARKED.pattern})*(?!\S)")
 CUT_TAG = re.compile(r"<[!/?a-zA-Z]")
 PAGE_HEADER = re.compile(r"(?<![a-z])(header|masthead|topbar)(?![a-z])")
 
 
 class PageTree(HTMLParser):
-    """The elements of a page in document order, with their text blocks and counts."""
+    """The elements of a page in document order, with their text blocks and counts.
+
+    Elements whose names mark boilerplate are left out, except for those whose
+    start tags' numbers are in ``spared``. Without ``spared`` all of them stay.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, spared: set[int] | None = None):
         super().__init__(convert_charrefs=True)
+        self.spared = spared
+        self.start_tags = 0
+        self.marked: dict[int, int] = {}
         self.tags, self.parents, self.ends = ["html"], [-1], [0]
         self.chars, self.link_chars, self.links = [0], [0], [0]
         self.open = [0]
@@ -102,12 +117,21 @@ class PageTree(HTMLParser):
             if tag != "article" or not inside:
                 return False
         marks = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-        if MARKED.search(marks) or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs):
+        if COMMENTS.search(marks) or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs):
             return True
         in_article = any(self.tags[n] in ARTICLE for n in self.open)
-        return not in_article and (tag == "header" or bool(PAGE_HEADER.search(marks)))
+        if not in_article and tag == "header":
+            return True
+        part = in_article and (tag == "section" or tag in HEADINGS)
+        if not (ONLY_MARKED if part else MARKED).search(marks) and (in_article or not PAGE_HEADER.search(marks)):
+            return False
+        if self.spared is None:
+            self.marked[len(self.tags)] = self.start_tags
+            return False
+        return self.start_tags not in self.spared
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.start_tags += 1
         if self.skipped:
             self.skipped += tag == self.skipped_tag
             return
@@ -169,8 +193,8 @@ class PageTree(HTMLParser):
             found.append(chars / tags * factor)
         return found
 
-    def article_text(self) -> str:
-        densities = self.densities()
+    def path_to_densest(self, densities: list[float]) -> list[int]:
+        """The element whose children have the largest densities in sum, and those around it."""
         sums = [0.0] * len(densities)
         for node in range(1, len(densities)):
             sums[self.parents[node]] += densities[node]
@@ -178,6 +202,12 @@ class PageTree(HTMLParser):
         path = [best]
         while self.parents[path[-1]] >= 0:
             path.append(self.parents[path[-1]])
+        return path
+
+    def article_text(self) -> str:
+        densities = self.densities()
+        path = self.path_to_densest(densities)
+        best = path[0]
         outer = next((n for n in path if self.tags[n] in ARTICLE), None)
         if outer is not None:
             kept = [(outer, self.ends[outer])]
@@ -191,7 +221,13 @@ class PageTree(HTMLParser):
 
 
 def main_text(html: str | None) -> str:
-    return PageTree(html).article_text() if html else ""
+    if not html:
+        return ""
+    tree = PageTree(html)
+    if tree.marked:
+        around = tree.path_to_densest(tree.densities())
+        tree = PageTree(html, {tree.marked[n] for n in around if n in tree.marked})
+    return tree.article_text()
 
 
 def extract_text(pages: DataFrame, kept: list[str]) -> DataFrame:

@@ -15,6 +15,17 @@ def test_only_the_article_is_left():
     assert main_text(PAGE.replace("<div class=post>", "<article>")) == want
 
 
+def test_names_alone_do_not_remove_the_article():
+    want = main_text(PAGE)
+    for name in ("content has-sidebar", "with-menu", "search-result", "no-header"):
+        assert main_text(PAGE.replace("class=wrap", f'class="{name}"')) == want
+        assert main_text(PAGE.replace("class=post", f'class="{name}"')) == want
+    policy = "<section id='social-policy'><h2 class='share-prices'>Policy</h2><p>Benefits rise.</p></section>"
+    shared = "<section class='share'><p>Send this to friends</p></section>"
+    page = f"<article><h1>Title</h1><p>The first paragraph of the text.</p>{policy}{shared}</article>"
+    assert main_text(page) == "Title\nThe first paragraph of the text.\nPolicy\nBenefits rise."
+
+
 def test_broken_and_bare_pages():
     assert main_text("plain text &lt;only&gt;") == "plain text <only>"
     assert main_text("<div>x<div>y</div>z</div></p>") == "x\ny\nz"
