@@ -5,7 +5,8 @@ their first three words. Words with a digit are variable fields from the start.
 Inside a leaf, a line recurs if another document has it with the same fixed
 words. A leaf whose lines agree in most places also has a template of its own:
 the places where they differ are variable fields too. Each recurring line stays
-in the first document that has it.
+in the first document that has it. Short lines recur by chance too, so they need
+more documents.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from campus.llm.tables import small_or_shuffled, write_table
 
 FIELD = "<*>"
 LEADING_WORDS = 3
-# Shorter lines recur by chance.
+# Shorter lines recur by chance ...
 LEAST_WORDS = 5
+# ... unless so many documents have them.
+SHORT_LINE_DOCUMENTS = 5
 # A leaf needs this many lines before differing places count as variable fields.
 LEAST_LINES = 10
 # A word is fixed if this share of the leaf's lines has it in the same place ...
@@ -27,11 +30,11 @@ FIXED = 0.9
 AGREEING = 0.7
 
 
-def parse_lines(docs: DataFrame) -> DataFrame:
+def parse_lines(docs: DataFrame, least_words: int = 1) -> DataFrame:
     """doc_id, line (its place) and words of each line, variable fields replaced."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # A look at the first words is enough to pass over short lines before all words are taken apart.
-    long_enough = F.col("content").rlike(rf"^\s*+(?:\S++\s++){{{LEAST_WORDS - 1}}}\S")
+    long_enough = F.col("content").rlike(rf"^\s*+(?:\S++\s++){{{least_words - 1}}}\S")
     masked = F.when(F.col("content").rlike(r"\d"), F.regexp_replace("content", r"[^\s\d]*+\d\S*+", FIELD)).otherwise(
         F.col("content"))
     return (lines.filter(long_enough)
@@ -39,10 +42,12 @@ def parse_lines(docs: DataFrame) -> DataFrame:
             .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
 
 
-def after_first_document(lines: DataFrame, template: str) -> DataFrame:
-    """The lines whose template an earlier document has."""
-    recurring = (lines.groupBy(template).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                 .filter(F.col("first_doc") < F.col("last_doc")).drop("last_doc"))
+def after_first_document(lines: DataFrame, template: str, documents: int = 2) -> DataFrame:
+    """The lines whose template an earlier document has, if at least ``documents`` have it."""
+    seen = lines if documents == 2 else lines.select(template, "doc_id").distinct()
+    recurring = (seen.groupBy(template)
+                 .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n"))
+                 .filter((F.col("first_doc") < F.col("last_doc")) & (F.col("n") >= documents)).drop("last_doc", "n"))
     return lines.join(recurring, template).filter(F.col("doc_id") > F.col("first_doc")).select("doc_id", "line")
 
 
@@ -53,7 +58,7 @@ def lines_of_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
               .groupBy("leaf").agg(F.count("*").alias("lines")).filter(F.col("lines") >= LEAST_LINES))
     leaves = small_or_shuffled(leaves)
     words = write_table(
-        parse_lines(docs).join(leaves, "leaf")
+        parse_lines(docs, LEAST_WORDS).join(leaves, "leaf")
         .select("doc_id", "line", "leaf", "lines", F.xxhash64("words").alias("fixed_line"),
                 F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word")), "leaf-words")
     fixed = (words.groupBy("leaf", "lines", "n_words", "place", "word", "fixed_line").agg(F.lit(1).alias("one"))
@@ -73,13 +78,19 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text; rows with the same doc_id count as one
     document, and rows without one keep all lines. Returns doc_id, n_lines,
     n_dropped and text, one row for each row of ``docs``. Null stays null, with no
-    lines. Lines of fewer than five words always stay.
+    lines. Lines of fewer than five words go only if five documents have them, and
+    stay if they have no letter.
     """
     docs = docs.select("doc_id", "text")
     lines = write_table(parse_lines(docs.filter(F.col("doc_id").isNotNull()))
-                        .select("doc_id", "line", "leaf", F.xxhash64("words").alias("fixed_line")), "lines")
-    templated = lines_of_templates(docs.filter(F.col("doc_id").isNotNull()), lines)
-    dropped = (after_first_document(lines.select("doc_id", "line", "fixed_line"), "fixed_line")
+                        .withColumn("short", F.size("words") < LEAST_WORDS)
+                        .filter(~F.col("short") | F.array_join("words", " ").rlike(r"\p{L}"))
+                        .select("doc_id", "line", "leaf", "short", F.xxhash64("words").alias("fixed_line")), "lines")
+    long_lines, short_lines = lines.filter("NOT short"), lines.filter("short")
+    templated = lines_of_templates(docs.filter(F.col("doc_id").isNotNull()), long_lines)
+    dropped = (after_first_document(long_lines.select("doc_id", "line", "fixed_line"), "fixed_line")
+               .unionByName(after_first_document(short_lines.select("doc_id", "line", "fixed_line"), "fixed_line",
+                                                 SHORT_LINE_DOCUMENTS))
                .unionByName(after_first_document(templated, "leaf"))
                .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
     parts = F.split("text", "\n")

@@ -23,3 +23,10 @@ def test_words_that_differ_in_one_place_are_a_variable_field(spark):
     # Lines with nothing but their first words in common are no template.
     assert sum(r.n_dropped for r in drop_recurring_lines(frame(spark, rows[12:])).collect()) == 0
     assert drop_recurring_lines(frame(spark, []).limit(0)).count() == 0
+
+
+def test_short_lines_go_if_many_documents_have_them(spark):
+    rows = [(i, f"All rights reserved.\nPage {i}\n}}\n\n{i}") for i in range(6)]
+    rows += [(10 + i, "Yes, of course.\nYes, of course.") for i in range(4)]
+    got = {r.doc_id: (r.n_dropped, r.text) for r in drop_recurring_lines(frame(spark, rows)).collect()}
+    assert got == {0: (0, rows[0][1])} | {i: (2, f"}}\n\n{i}") for i in range(1, 6)} | {i: (0, t) for i, t in rows[6:]}
