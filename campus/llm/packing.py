@@ -96,15 +96,22 @@ def best_fit(counts: dict[int, int], tokens: int = SEQUENCE_TOKENS, documents: i
     return Plan(*np.array(sorted(slots), dtype=np.int64).reshape(-1, 5).T)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, tokens: int, end_id: int) -> DataFrame:
+def id_width(tokenizer_path: str, end_id: int) -> int:
+    """Two bytes if they hold every id of the vocabulary, else four."""
+    from tokenizers import Tokenizer
+    ids = Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True).values()
+    return 2 if max(end_id, *ids) < 1 << 16 else 4
+
+
+def cut_pieces(docs: DataFrame, tokenizer_path: str, tokens: int, end_id: int, width: int) -> DataFrame:
     """The token ids of each text, ``end_id`` appended, in pieces of at most ``tokens``.
 
     Only the first piece of a text may be shorter. ``nth`` counts the earlier
-    pieces of the same length in the same ``block`` of rows.
+    pieces of the same length in the same ``block`` of rows. An id takes as many
+    bytes as ``width`` says, so that less is written and shuffled.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -115,10 +122,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, tokens: int, end_id: int) -
                 ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
                 rows = []
                 for doc_id, found in zip(part.column("doc_id").to_pylist(), ids):
-                    found += end
-                    n = len(found) // 4
-                    limits = [0, *range((n - 1) % tokens + 1, n + 1, tokens)]
-                    rows += [(doc_id, i, a, b - a, found[4 * a:4 * b]) for i, (a, b) in enumerate(zip(limits, limits[1:]))]
+                    found = np.append(np.frombuffer(found, dtype="<u4"), np.uint32(end_id)).astype(f"<u{width}")
+                    limits = [0, *range((len(found) - 1) % tokens + 1, len(found) + 1, tokens)]
+                    rows += [(doc_id, i, a, b - a, found[a:b].tobytes()) for i, (a, b) in enumerate(zip(limits, limits[1:]))]
                 columns = list(zip(*rows))
                 nth, seen = number_by_length(np.array(columns[3]), seen)
                 yield pa.RecordBatch.from_arrays(
@@ -166,8 +172,9 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str | None = None, tokens: i
     than ``tokens`` are cut, all others stay whole. A null text counts as empty and
     is only ``end_id``. Repeated rows and null ids are packed like any other row.
     """
-    pieces = write_table(cut_pieces(docs, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE),
-                                    tokens, end_id), "pieces", compression="zstd")
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    width = id_width(tokenizer_path, end_id)
+    pieces = write_table(cut_pieces(docs, tokenizer_path, tokens, end_id, width), "pieces", compression="zstd")
     blocks = write_table(pieces.groupBy("length", "block").agg(F.count("*").alias("pieces")), "piece-counts")
     # At most one count for each length up to that of a sequence.
     counts = {r["length"]: r["pieces"] for r in blocks.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
@@ -194,7 +201,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str | None = None, tokens: i
             limits = np.append(np.flatnonzero(np.diff(sequence, prepend=-1)), len(sequence))
             about = ["doc_id", "piece", "start", "length", "offset"]
             inside = pa.StructArray.from_arrays([batch.column(c) for c in about], about)
-            ids = b"".join(batch.column("ids").to_pylist())
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype=f"<u{width}").astype("<u4").tobytes()
             ends = np.append(0, np.cumsum(batch.column("length").to_numpy(), dtype=np.int64) * 4)[limits]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sequence[limits[:-1]]), pa.array([ids[a:b] for a, b in zip(ends, ends[1:])], pa.binary()),
