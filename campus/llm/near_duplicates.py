@@ -6,7 +6,8 @@ registers are a band. Documents that share a band are candidates: two texts with
 a similarity of 0.8 miss each other in all 32 bands about once in 20 million
 times. The registers then give an estimate of the similarity, and the full
 shingle sets decide. In each band's groups, all documents are first compared with
-a few centres. Then those that are not yet connected are compared with each other.
+a few centres. Those that share a band but are not connected yet are then compared
+if their rarest shingles allow them to be similar.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus.llm.shingles import mix, reseeded, shingle_hashes, text_slices, word_hashes
-from campus.llm.tables import small_or_shuffled, write_table
+from campus.llm.tables import small_or_shuffled, with_unique_key, write_table
 from campus.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -33,8 +34,9 @@ COLLISION = 0.18 / 2 ** MANTISSA_BITS
 # An estimate this far below the threshold is over four standard deviations off.
 MARGIN = 4.1 * math.sqrt(0.8 * 0.2 / REGISTERS)
 EMPTY = np.iinfo(np.uint64).max
-# Large groups are compared in pairs of blocks of about this many documents.
-BLOCK = 256
+# Shingle frequencies are counted in this many buckets, which bounds what is broadcast.
+FREQUENCY_BUCKETS = 1 << 20
+KEYS_AT_ONCE = 1 << 18
 
 
 def lowest_in_buckets(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
@@ -144,65 +146,116 @@ def similar_by_registers(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "bands_a", "bands_b").mapInArrow(estimate, "a long, b long")
 
 
-def unconnected_pairs(sketches: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a band, lie in different components and may be similar enough.
+def open_documents(sketches: DataFrame, components: DataFrame) -> DataFrame:
+    """doc_id and component of the documents that share a band with another component.
 
-    ``components`` has id and component; other documents are alone. Every such
-    pair is compared by its registers. A group is cut into blocks, and each pair
-    of blocks is compared on its own, so no task holds a whole large group.
+    ``components`` has id and component; other documents are alone.
     """
-    labelled = write_table(
+    members = write_table(
         sketches.join(components, F.col("doc_id") == F.col("id"), "left")
-        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), "bands"), "labelled")
-    members = labelled.select("doc_id", "component", F.posexplode("bands").alias("band", "registers"))
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component"),
+                F.posexplode("bands").alias("band", "registers")), "members")
     # The centres have covered all pairs of groups of three.
-    open_groups = (members.groupBy("band", "registers")
-                   .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("n > 3 AND low < high")
-                   .select("band", "registers", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = (members.join(open_groups, ["band", "registers"])
-             .select("doc_id", "band", "registers", own.alias("own"), other.alias("other"))
-             .join(labelled, "doc_id")
-             .groupBy("band", "registers", F.least("own", "other").alias("block_a"),
-                      F.greatest("own", "other").alias("block_b"))
-             .agg(F.collect_list(F.struct("doc_id", "component", "own", "bands")).alias("members")))
-
-    def compare(batches):
-        for batch in batches:
-            found = [np.empty((2, 0), dtype=np.int64)]
-            for cell, first, second in zip(*(batch.column(c) for c in ("members", "block_a", "block_b"))):
-                ids, component, block, bands = cell.values.flatten()
-                registers = bands.flatten().to_numpy().view("<u2").reshape(-1, REGISTERS)
-                ids, component, block = (x.to_numpy() for x in (ids, component, block))
-                one, two = (np.flatnonzero(block == x.as_py()) for x in (first, second))
-                for i in one:
-                    others = two[(component[two] != component[i]) & ((ids[two] > ids[i]) | (block[two] != block[i]))]
-                    near = others[register_similarity(registers[i], registers[others])
-                                  >= SIMILAR_PERCENT / 100 - MARGIN]
-                    if len(near):
-                        found.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])]))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["a", "b"])
-
-    return cells.select("members", "block_a", "block_b").mapInArrow(compare, "a long, b long").distinct()
-
-
-def verified_links(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    ids = small_or_shuffled(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    groups = small_or_shuffled(
+        members.groupBy("band", "registers")
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("n > 3 AND low < high").select("band", "registers"))
+    return members.join(groups, ["band", "registers"], "left_semi").select("doc_id", "component").distinct()
+
+
+def collect_sets(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """The shingle sets of the documents in ``chosen``, with its other columns."""
+    kept = [c for c in chosen.columns if c != "doc_id"]
 
     def collect(batches):
         for batch in batches:
             for part in text_slices(batch):
                 hashes, starts = shingle_sets(part, length)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([hashes[i:j].tobytes() for i, j in zip(starts, starts[1:])],
-                                                     pa.binary())], names=["doc_id", "shingles"])
+                sets = pa.array([hashes[i:j].tobytes() for i, j in zip(starts, starts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", *kept)), sets],
+                                                 names=["doc_id", *kept, "shingles"])
+
+    schema = ", ".join(f"{c} long" for c in ("doc_id", *kept)) + ", shingles binary"
+    return write_table(docs.select(F.col("doc_id").cast("long"), "text").join(small_or_shuffled(chosen), "doc_id")
+                       .select("doc_id", *kept, "text").mapInArrow(collect, schema), "shingle-sets")
+
+
+def count_shingles(sets: DataFrame) -> np.ndarray:
+    """How many of ``sets`` hold a shingle, counted by hash in a fixed number of buckets."""
+    def count(batches):
+        totals = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                # A set holds each shingle once, but two of them may share a bucket.
+                np.add.at(totals, frequency_buckets(np.frombuffer(shingles.as_buffer(), dtype="<u8")), 1)
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], names=["bucket", "n"])
+
+    counts = (sets.select("shingles").mapInArrow(count, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    totals = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64)
+    totals[counts.column("bucket").to_numpy()] = counts.column("n").to_numpy()
+    return totals
+
+
+def frequency_buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)
 
-    sets = write_table(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-                       .mapInArrow(collect, "doc_id long, shingles binary"), "shingle-sets")
 
+def unconnected_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar enough.
+
+    ``sets`` has doc_id, component and shingles. Each set is sorted by the frequency of
+    its shingles, rarest first. The first shingle that two similar sets share must
+    have enough others behind it in both, so only the rarest ones of each set are
+    keys. Text that many documents share comes last and makes no pairs. In each
+    key's group, the members outside its largest component are compared with all.
+    """
+    frequency = sets.sparkSession.sparkContext.broadcast(count_shingles(sets))
+
+    def rarest(batches):
+        for batch in batches:
+            found, size = [], 0
+            for doc_id, component, shingles in zip(*(batch.column(c) for c in ("doc_id", "component", "shingles"))):
+                shingles = np.frombuffer(shingles.as_buffer(), dtype="<u8")
+                n = len(shingles)
+                # A similar set has at least ``percent`` of this one's shingles.
+                keys = n - -(-percent * n // 100) + 1
+                order = np.lexsort((shingles, frequency.value[frequency_buckets(shingles)]))[:keys]
+                about = np.array([[doc_id.as_py()], [component.as_py()], [n]])
+                found.append(np.vstack([np.repeat(about, keys, axis=1), shingles[order].view(np.int64), n - np.arange(keys)]))
+                size += keys
+                if size > KEYS_AT_ONCE:
+                    yield key_batch(found)
+                    found, size = [], 0
+            if found:
+                yield key_batch(found)
+
+    def key_batch(found):
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)],
+                                          names=["doc_id", "component", "n", "shingle", "behind"])
+
+    def enough(behind, *sizes):
+        return (100 + percent) * F.col(behind) >= percent * sum(map(F.col, sizes))
+
+    keys = write_table(sets.mapInArrow(rarest, "doc_id long, component long, n long, shingle long, behind long"), "keys")
+    shared = (keys.groupBy("shingle")
+              .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
+              .filter("low < high").select("shingle", "least"))
+    keys = write_table(keys.join(shared, "shingle").filter(enough("behind", "n", "least")).drop("least"), "shared-keys")
+    largest = (keys.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
+               .agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("components"))
+               .filter("components > 1").select("shingle", "largest"))
+    outside = (keys.join(largest, "shingle").filter("component != largest")
+               .select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "n", "behind"))))
+    return (keys.join(outside, "shingle")
+            .filter((F.col("component") != F.col("other_component")) & enough("behind", "n", "other_n")
+                    & enough("other_behind", "n", "other_n"))
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
+
+
+def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     def verify(batches):
         for batch in batches:
             linked = []
@@ -240,11 +293,12 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
                                                    F.first("bands").alias("bands")), "classes")
     distinct = classes.select(F.col("first_copy").alias("doc_id"), "bands")
     pairs = write_table(similar_by_registers(centre_pairs(distinct), distinct), "pairs")
-    links = write_table(verified_links(pairs, docs, length, percent), "links")
-    more = write_table(unconnected_pairs(distinct, linked_components(links)).join(pairs, ["a", "b"], "left_anti"),
-                       "more-pairs")
+    paired = collect_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), length)
+    links = write_table(verified_links(pairs, paired, percent), "links")
+    still_open = collect_sets(docs, open_documents(distinct, linked_components(links)), length)
+    more = write_table(unconnected_pairs(still_open, percent), "more-pairs")
     components = linked_components(links.unionByName(
-        write_table(verified_links(more, docs, length, percent), "more-links")))
+        write_table(verified_links(more, still_open, percent), "more-links")))
     of_class = (classes.join(components, F.col("first_copy") == F.col("id"), "left")
                 .select(*(F.col(c).alias(f"class_{c}") for c in key),
                         F.coalesce("component", "first_copy").alias("component_id")))
@@ -255,10 +309,24 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without those that ``groups`` doesn't keep, all columns unchanged."""
+def one_of_each_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without those that ``groups`` doesn't keep, all columns unchanged.
+
+    ``key`` names the column of ``docs`` that ``groups`` has as doc_id.
+    """
     left_out = small_or_shuffled(groups.filter("NOT kept").select(F.col("doc_id").alias("left_out_id")).distinct())
-    return docs.join(left_out, docs["doc_id"] == left_out["left_out_id"], "left_anti")
+    return docs.join(left_out, docs[key] == left_out["left_out_id"], "left_anti")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, all columns unchanged.
+
+    Each row is a document of its own, also if its id is null or repeated. Texts
+    without words all stay.
+    """
+    keyed, key = with_unique_key(docs)
+    groups = group_near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    return one_of_each_group(keyed, groups, key).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -33,6 +33,21 @@ def write_table(df: DataFrame, name: str, path: str | None = None, **options: st
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_unique_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column in which no row equals another or is null.
+
+    That is doc_id if it can serve. Otherwise ``docs`` is written anew with a number
+    for each row, so that rows with the same id, or none, can be told apart.
+    """
+    unclear = docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL")
+    if unclear.limit(1).count() == 0:
+        return docs, "doc_id"
+    name = "row_number_"
+    while name in docs.columns:
+        name += "_"
+    return write_table(docs.withColumn(name, F.monotonically_increasing_id()), "numbered", compression="zstd"), name
+
+
 def small_or_shuffled(keys: DataFrame) -> DataFrame:
     """Write ``keys`` and mark them for broadcast if their count allows it; else Spark shuffles them."""
     keys = write_table(keys, "keys")

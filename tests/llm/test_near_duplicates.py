@@ -1,7 +1,7 @@
 import itertools
 import random
 
-from campus.llm.near_duplicates import group_near_duplicates, one_of_each_group
+from campus.llm.near_duplicates import group_near_duplicates, one_of_each_group, without_near_duplicates
 from tests.llm.corpus import frame, prose
 
 
@@ -73,3 +73,11 @@ def test_small_families_that_share_a_passage_are_all_found(spark):
     expected = groups(rows)
     assert len({component for _, component, _ in expected.values()}) > 100
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
+
+
+def test_rows_with_the_same_id_or_none_are_compared_like_others(spark):
+    rng = random.Random(12)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, b), (1, a), (None, a), (None, c), (None, c), (2, b), (2, None)]
+    kept = [r.text for r in without_near_duplicates(frame(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([a, b, c, None], key=str)
