@@ -134,9 +134,12 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those in no language, columns unchanged.
 
     The languages are learnt from the rows that name one. A missing ``lang`` is
-    filled with the language found; given ones stay.
+    filled with the language found; given ones stay. If no row names one, all
+    texts with a letter stay.
     """
     model = learn_languages(docs)
+    if not model[0]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = with_language(docs, *model, kept=docs.columns, lang="found_lang_", score="found_score_")
     return (found.filter(F.col("found_lang_") != UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "found_lang_")).select(*docs.columns))

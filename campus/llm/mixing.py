@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus.llm.tables import with_running_total, write_table
+from campus.llm.tables import with_running_total, with_unique_key, write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
@@ -85,23 +85,34 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = MIX_WEIGHTS, share
                     (whole_epochs * F.col("size") + in_last).cast("long").alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """Repeat or leave out documents as ``mix`` says, keeping all columns.
 
     Documents stay whole: each appears ``taken / size`` times, rounded, so the
     one at a source's cut is kept if at least half of it lies inside the budget.
-    Documents without words are left out. ``doc_id`` must be unique.
+    Documents without words are left out. ``key`` names the unique column of
+    ``docs`` that ``mix`` has as doc_id.
     """
     copies = (mix.filter("size > 0")
               .select(F.col("doc_id").alias("mixed_id_"),
                       F.round(F.col("taken") / F.col("size")).cast("int").alias("copies_"))
               .filter("copies_ > 0"))
     columns = [docs[c] for c in docs.columns]
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id_"]))
+    joined = docs.join(copies, docs[key].eqNullSafe(copies["mixed_id_"]))
     return (joined.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("copies_"))).alias("copy_"))
             .drop("copy_"))
 
 
+def mix_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` mixed by source with the ``options`` of ``mix_sources``, all columns unchanged.
+
+    Each row is a document of its own, also if its id is null or repeated.
+    """
+    keyed, key = with_unique_key(docs)
+    mix = mix_sources(keyed.select(F.col(key).alias("doc_id"), "text", "source"), **options)
+    return mixed_documents(keyed, mix, key).select(*docs.columns)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix of all documents at the default weights."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -33,5 +33,10 @@ def test_only_texts_in_no_language_are_rejected(spark):
     got = {r.doc_id: r.lang for r in in_known_language(docs).collect()}
     assert set(got) == {*range(80), 200} and got[200] == "en"
     # Nothing to learn from: no language is known.
-    assert in_known_language(frame(spark, [(1, "some words")])).count() == 0
+    assert in_known_language(frame(spark, [(1, "some words")])).count() == 1
     assert in_known_language(docs.limit(0)).count() == 0
+
+
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = frame(spark, [(1, "some words"), (2, "12 3"), (3, None), (4, "слово")])
+    assert sorted(r.doc_id for r in in_known_language(docs).collect()) == [1, 4]

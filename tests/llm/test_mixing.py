@@ -1,6 +1,6 @@
 import re
 
-from campus.llm.mixing import mix_sources, mixed_documents
+from campus.llm.mixing import mix_documents, mix_sources, mixed_documents
 from campus.llm.tables import with_running_total
 from tests.llm.corpus import frame
 
@@ -42,6 +42,14 @@ def test_mixed_documents_repeat_whole_documents(spark):
     assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, "a b"), (1, "a b"), (2, "a b c d")]
 
 
+def test_rows_with_one_id_are_mixed_one_by_one(spark):
+    docs = frame(spark, [(1, f"a b c d e {i}", "en", "s") for i in range(20)] + [(None, "x y z", "en", None)] * 4)
+    got = mix_documents(docs, share=1.0, max_epochs=1.0).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, docs.collect()), key=str)
+    half = mix_documents(docs.filter("doc_id = 1"), share=0.5).collect()
+    assert len(half) == len({r.text for r in half}) == 10
+
+
 def test_running_totals_follow_the_order(spark):
     rows = [(i * 37 % 101, i % 4) for i in range(300)]
     got = with_running_total(spark.createDataFrame(rows, "k long, v long"), ["k", "v"], "v", "before").collect()
