@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campus.llm.decontamination import without_benchmark_items
 from campus.llm.language import in_known_language
-from campus.llm.mixing import mix_sources, mixed_documents
-from campus.llm.near_duplicates import group_near_duplicates, one_of_each_group
+from campus.llm.mixing import mix_documents
+from campus.llm.near_duplicates import without_near_duplicates
 from campus.llm.tables import write_table
 from campus.llm.tokens import tokenized_documents
 
@@ -23,7 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return one_of_each_group(docs, group_near_duplicates(docs))
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target share of words."""
-    return mixed_documents(docs, mix_sources(docs))
+    return mix_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
