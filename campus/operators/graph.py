@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campus.session import ensure_checkpoint_dir
+from campus.session import stored_step
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -16,15 +16,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     then the label which that vertex has itself. The second step halves the
     way still to go, so even long chains need few rounds. The rounds end when
     one changes nothing. With ``max_rounds``, a graph that needs more raises an
-    error instead of returning unfinished labels. Labels are checkpointed to
-    the session's checkpoint folder every round, so the plan stays one round
+    error instead of returning unfinished labels. Labels are written to the
+    session's checkpoint folder every round, so the plan stays one round
     deep and a lost executor recomputes at most one round.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint())
-    labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
+    both = stored_step(edges.select("src", "dst")
+                       .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                       .distinct(), "edges")
+    labels = stored_step(vertices.select("id", F.col("id").alias("component")).distinct(), "labels")
     rounds = 0
     while True:
         if max_rounds is not None and rounds >= max_rounds:
@@ -35,8 +34,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         lowest = (labels.unionByName(offered).groupBy("id")
                   .agg(F.min("component").alias("component")))
         ahead = labels.select(F.col("id").alias("component"), F.col("component").alias("further"))
-        updated = (lowest.join(ahead, "component")
-                   .select("id", F.least("component", "further").alias("component")).checkpoint())
+        updated = stored_step(lowest.join(ahead, "component")
+                              .select("id", F.least("component", "further").alias("component")), "labels")
         changed = (updated.join(labels.withColumnRenamed("component", "old"), "id")
                    .filter(F.col("component") != F.col("old")).limit(1).count())
         labels = updated

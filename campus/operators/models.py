@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from campus.session import ensure_checkpoint_dir
+from campus.session import stored_step
 
 
 def ridge_effects(rows: DataFrame, tolerance: float = 1e-7, max_rounds: int = 500):
@@ -32,12 +32,10 @@ def ridge_effects(rows: DataFrame, tolerance: float = 1e-7, max_rounds: int = 50
     the matrix is one pass over it: the course vector is broadcast (one
     value per course), each student's weighted sum is a window on the
     student partitioning, and only per-course partial sums are shuffled. The course vectors
-    are checkpointed once a round, so lineage stays one round deep. Stops
+    are written once a round, so lineage stays one round deep. Stops
     when the residual norm falls below ``tolerance`` times its start.
     Returns (m, courses with n, q_sum and the effect b).
     """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = (rows.groupBy("student_id", "course_id")
              .agg(F.count(F.lit(1)).cast("double").alias("k"), F.sum("q").alias("qk"))
              .repartition("student_id").persist())
@@ -64,7 +62,7 @@ def ridge_effects(rows: DataFrame, tolerance: float = 1e-7, max_rounds: int = 50
              .join(rhs, "course_id").join(diag, "course_id")
              .select("course_id", "n", "q_sum", (F.col("n") + 1 - F.col("kkw")).alias("d"),
                      F.lit(0.0).alias("x"), (F.col("q_sum") - F.col("zv")).alias("r")))
-    state = state.withColumn("p", F.col("r") / F.col("d")).checkpoint()
+    state = stored_step(state.withColumn("p", F.col("r") / F.col("d")), "course-vectors")
     start = state.agg(F.sum(F.col("r") * F.col("r")).alias("rr"),
                       F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rz")).first()
     rhs_total = rhs.agg(F.sum("zv")).first()[0]
@@ -78,8 +76,8 @@ def ridge_effects(rows: DataFrame, tolerance: float = 1e-7, max_rounds: int = 50
             raise RuntimeError(f"course effects did not converge within {max_rounds} rounds")
         rounds += 1
         zv = times_matrix_part(p_m, state.select("course_id", "p"))
-        step = state.join(zv, "course_id").withColumn(
-            "ap", F.col("n") * F.lit(p_m) + (F.col("n") + 1) * F.col("p") - F.col("zv")).checkpoint()
+        step = stored_step(state.join(zv, "course_id").withColumn(
+            "ap", F.col("n") * F.lit(p_m) + (F.col("n") + 1) * F.col("p") - F.col("zv")), "course-vectors")
         agg = step.agg(F.sum(F.col("n") * F.col("p")).alias("np"), F.sum("zv").alias("zv"),
                        F.sum(F.col("p") * F.col("ap")).alias("pap")).first()
         ap_m = total_rows * p_m + agg["np"] - agg["zv"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campus.plans.common import current
 from campus.plans.progress import cumulative_standing
-from campus.session import ensure_checkpoint_dir
+from campus.session import stored_step
 from campus.sources.tables import tables_of
 
 
@@ -43,18 +43,18 @@ def conflict_free_timetable(spark, source, year=2027, semester="Spring") -> Data
 
     Courses wanted together by a student are neighbours. In each round, every
     course without a slot that comes before all its open neighbours takes the
-    lowest slot that no neighbour has. Busy courses come first. So each course
-    has a neighbour in every lower slot, and could not move down alone.
+    lowest slot that no neighbour has. So each course has a neighbour in every
+    lower slot, and could not move down alone. Courses come in random order by
+    hash, which keeps the chains of courses that wait for each other short.
     """
-    ensure_checkpoint_dir(spark)
     wanted = (plans_for(tables_of(spark, source), year, semester).filter(F.col("course_id").isNotNull())
               .select("student_id", "course_id").distinct())
     courses = wanted.groupBy("course_id").agg(F.count(F.lit(1)).alias("students"))
     # A student's pairs are bounded by the courses they plan for one semester.
-    pairs = (wanted.join(wanted.withColumnRenamed("course_id", "other"), "student_id")
-             .filter(F.col("course_id") != F.col("other")).select("course_id", "other").distinct().checkpoint())
-    placed = courses.withColumns({"turn": F.struct("students", F.xxhash64("course_id"), "course_id"),
-                                  "slot": F.lit(None).cast("int")}).checkpoint()
+    pairs = stored_step(wanted.join(wanted.withColumnRenamed("course_id", "other"), "student_id")
+                        .filter(F.col("course_id") != F.col("other")).select("course_id", "other").distinct(), "clashes")
+    placed = stored_step(courses.withColumns({"turn": F.struct(F.xxhash64("course_id"), "course_id"),
+                                              "slot": F.lit(None).cast("int")}), "timetable")
     while placed.filter(F.col("slot").isNull()).limit(1).count():
         others = placed.select(F.col("course_id").alias("other"), F.col("turn").alias("other_turn"),
                                F.col("slot").alias("other_slot"))
@@ -63,8 +63,9 @@ def conflict_free_timetable(spark, source, year=2027, semester="Spring") -> Data
                   .agg(F.bool_or(F.col("other_slot").isNull() & (F.col("other_turn") > F.col("turn"))).alias("waits"),
                        F.collect_set("other_slot").alias("taken")))
         free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size("taken") + 1), F.col("taken")))
-        placed = (placed.join(around, "course_id", "left")
-                  .withColumn("slot", F.when(F.col("slot").isNotNull(), F.col("slot"))
-                              .when(F.col("taken").isNull(), F.lit(1)).when(~F.col("waits"), free))
-                  .drop("waits", "taken").checkpoint())
+        placed = stored_step(
+            placed.join(around, "course_id", "left")
+            .withColumn("slot", F.when(F.col("slot").isNotNull(), F.col("slot"))
+                        .when(F.col("taken").isNull(), F.lit(1)).when(~F.col("waits"), free))
+            .drop("waits", "taken"), "timetable")
     return placed.select("course_id", "slot", "students")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed partitions
@@ -52,3 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """Write one step of an iterative job to the shared checkpoint folder and read it back.
+
+    The next step then starts from files, whose size Spark knows. A checkpointed
+    frame keeps the size estimate of its whole plan instead, which multiplies
+    with every join and after some rounds takes longer to compute than the step.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
