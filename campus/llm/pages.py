@@ -45,7 +45,9 @@ MARKED = re.compile(
     r"share|sharing|social|related|recommended|comments?|commentlist|disqus|respond|replies|footer|contentinfo|"
     r"complementary|popup|modal|overlay|widget|search)(?![a-z])")
 # Reader comments are as dense as an article, so only their name tells them apart.
-COMMENTS = re.compile(r"(?<!\S)(comments?([-_](list|area|section|body))?|commentlist|disqus_thread|respond|replies)(?!\S)")
+# Names such as "has-comments" or "comments-open" describe a page that has some.
+COMMENTS = re.compile(r"(?<!\S)(?!(has|no|with|without|allow)[-_])([a-z0-9]+[-_]+)*(comments?|commentlist|disqus|respond|replies)"
+                      r"([-_]+(?!(open|closed|enabled|disabled|on|off)(?!\S))[a-z0-9]+)*(?!\S)")
 # A name made of nothing but such words, unlike "social-policy".
 ONLY_MARKED = re.compile(rf"(?<!\S){MARKED.pattern}([-_]{MARKED.pattern})*(?!\S)")
 CUT_TAG = re.compile(r"<[!/?a-zA-Z]")
@@ -208,7 +210,7 @@ class PageTree(HTMLParser):
         densities = self.densities()
         path = self.path_to_densest(densities)
         best = path[0]
-        outer = next((n for n in path if self.tags[n] in ARTICLE), None)
+        outer = next((n for n in path if self.tags[n] == "article"), None)
         if outer is not None:
             kept = [(outer, self.ends[outer])]
         else:

@@ -42,3 +42,19 @@ def test_every_page_gets_a_row(spark):
     assert got.columns == ["page_id", "url", "text", "n_chars"]
     assert sorted((r.page_id, r.n_chars) for r in got.collect()) == [(1, len(main_text(PAGE))), (2, 0), (2, 0), (3, 0)]
     assert extract_text(pages.limit(0), ["page_id"]).count() == 0
+
+
+def test_comments_never_stand_in_for_a_short_article():
+    article = "<p>A short article of one plain sentence.</p>"
+    thread = "".join(f"<p>Reader {i} has a great deal to say about this, and then some more.</p>" for i in range(20))
+    for name in ("comment-thread", "user-comments", "post-comments-wrapper", "comments"):
+        page = f'<body class="has-comments"><div class="post">{article}</div><div class="{name}">{thread}</div></body>'
+        assert main_text(page) == "A short article of one plain sentence.", name
+
+
+def test_link_lists_inside_main_are_left_out():
+    article = "".join(f"<p>Sentence {i} of the article is long enough to be dense text.</p>" for i in range(8))
+    links = "".join(f'<li><a href="/{i}">Another page {i}</a></li>' for i in range(12))
+    for tag in ("main", "div"):
+        text = main_text(f"<body><{tag}><div>{article}</div><ul>{links}</ul></{tag}></body>")
+        assert text.count("Sentence") == 8 and "Another page" not in text, tag
