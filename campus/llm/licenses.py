@@ -4,8 +4,8 @@ Every pair of neighbouring words is hashed and joined to the pairs of the
 license phrases below. A match votes for the diagonal (place in the document
 minus place in the phrase): words that follow a phrase in order all vote for
 one diagonal. Neighbouring diagonals are merged, so a notice with an added or
-missing word is still one span, and a span counts if it covers most of its
-phrase within about the phrase's length.
+missing word is still one span. A span with enough votes counts if its words are
+those of the phrase with at most one word changed, missing or added.
 """
 
 from __future__ import annotations
@@ -23,40 +23,71 @@ EXACT_PHRASES = (
     ("apache license", "apache"),
     ("general public license", "gpl"),
 )
-# Longer notices, found with small changes too.
+# Longer notices, found with one word changed, missing or added too. The words in
+# the third column name the license, so they have to be there.
 NOTICES = (
-    ("released under the mit license", "mit-notice"),
-    ("permission is hereby granted free of charge to any person obtaining a copy", "mit-text"),
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("gnu general public license version 2", "gpl-2.0"),
-    ("gnu general public license version 3", "gpl-3.0"),
-    ("gnu lesser general public license", "lgpl"),
-    ("gnu affero general public license", "agpl"),
-    ("redistribution and use in source and binary forms", "bsd"),
-    ("mozilla public license version 2 0", "mpl-2.0"),
-    ("licensed under cc by", "cc-by"),
-    ("licensed under cc by nc", "cc-by-nc"),
-    ("licensed under cc by sa", "cc-by-sa"),
-    ("creative commons attribution", "cc-by"),
+    ("released under the mit license", "mit-notice", "mit"),
+    ("permission is hereby granted free of charge to any person obtaining a copy", "mit-text", ""),
+    ("licensed under the apache license version 2 0", "apache-2.0", "apache 2"),
+    ("gnu general public license version 2", "gpl-2.0", "gnu general 2"),
+    ("gnu general public license version 3", "gpl-3.0", "gnu general 3"),
+    ("gnu lesser general public license", "lgpl", "lesser"),
+    ("gnu affero general public license", "agpl", "affero"),
+    ("redistribution and use in source and binary forms", "bsd", ""),
+    ("mozilla public license version 2 0", "mpl-2.0", "mozilla 2"),
+    ("licensed under cc by", "cc-by", "cc by"),
+    ("licensed under cc by nc", "cc-by-nc", "cc by nc"),
+    ("licensed under cc by sa", "cc-by-sa", "cc by sa"),
+    ("creative commons attribution", "cc-by", "creative commons attribution"),
 )
-COVERED = 0.85
+# Added to the name of a license, these words make it another one.
+OTHER_LICENSE = ("lesser", "library", "affero")
+# One changed or missing word breaks the two pairs it belongs to.
+BROKEN_PAIRS = 2
 SLACK = 2
 MARKER = 0
 
 
 def phrase_pairs(spark: SparkSession, exact: tuple, notices: tuple) -> DataFrame:
     """One row for each word pair of each phrase, with its place in the phrase."""
-    rows = [(text.split(), label, is_exact) for phrases, is_exact in ((exact, True), (notices, False))
-            for text, label in phrases]
-    pairs = [(number, label, is_exact, len(words) - 1, place, words[place:place + 2])
-             for number, (words, label, is_exact) in enumerate(rows) for place in range(len(words) - 1)]
+    rows = [(text.split(), label, True, []) for text, label in exact]
+    rows += [(text.split(), label, False, names.split()) for text, label, names in notices]
+    pairs = [(number, label, is_exact, len(words) - 1, words, names, place, words[place:place + 2])
+             for number, (words, label, is_exact, names) in enumerate(rows) for place in range(len(words) - 1)]
     table = spark.createDataFrame(
-        pairs, "phrase int, label string, is_exact boolean, pairs int, phrase_place int, phrase_words array<string>")
-    hashed = table.withColumn("pair", F.xxhash64(F.col("phrase_words")[0], F.col("phrase_words")[1]))
+        pairs, "phrase int, label string, is_exact boolean, pairs int, phrase_words array<string>, "
+               "names array<string>, phrase_place int, pair_words array<string>")
+    hashed = (table.withColumn("pair", F.xxhash64(F.col("pair_words")[0], F.col("pair_words")[1]))
+              .withColumn("phrase_code", word_code("phrase_words")).withColumn("names", word_code("names")))
     marker = spark.createDataFrame([(MARKER,)], "pair long")
     return hashed.unionByName(marker, allowMissingColumns=True)
 
 
+def word_code(words):
+    """A letter for each word, by its place in the phrase.
+
+    Words that the phrase doesn't have become @, or ! if they name another license.
+    """
+    def letter(word):
+        place = F.coalesce(F.array_position("phrase_words", word), F.lit(0))
+        return F.when((place == 0) & word.isin(*OTHER_LICENSE), "!").otherwise(F.char(F.lit(64) + place))
+
+    return F.array_join(F.transform(words, letter), "")
+
+
+def within_one_word(code, phrase_code, names):
+    """Whether a part of ``code`` that starts at most one word off is the phrase, give or take a word.
+
+    ``code`` starts one word before the place where the phrase is expected.
+    """
+    length = F.length(phrase_code)
+    return F.exists(F.sequence(F.lit(1), F.lit(3)), lambda start: F.exists(
+        F.sequence(length - 1, length + 1), lambda size: (
+            (F.levenshtein(F.substr(code, start, size), phrase_code) <= 1)
+            & ~F.substr(code, start, size).contains("!")
+            & (F.call_function("translate", names, F.substr(code, start, size), F.lit("")) == ""))))
+
+
 def scan_licenses(docs: DataFrame, exact: tuple = EXACT_PHRASES, notices: tuple = NOTICES) -> DataFrame:
     """License phrases in each document; one row for each row of ``docs``.
 
@@ -73,23 +104,27 @@ def scan_licenses(docs: DataFrame, exact: tuple = EXACT_PHRASES, notices: tuple
               .withColumn("hashes", F.concat(pairs, F.array(F.lit(MARKER).cast("long"))))
               .select("row", "doc_id", "words", F.posexplode("hashes").alias("place", "pair")))
     # The phrases are a short fixed list, so they are broadcast.
+    start = F.col("place") - F.col("phrase_place")
+    around = F.transform(F.sequence(start - 1, start + F.col("pairs") + 2), lambda i: F.get("words", i))
     votes = (places.join(F.broadcast(phrase_pairs(docs.sparkSession, exact, notices)), "pair")
-             .filter(F.col("phrase").isNull() | (F.slice("words", F.col("place") + 1, 2) == F.col("phrase_words")))
+             .filter(F.col("phrase").isNull() | (F.slice("words", F.col("place") + 1, 2) == F.col("pair_words")))
              .select("row", "doc_id", F.size("words").alias("n_words"), "phrase", "label", "is_exact", "pairs",
-                     "place", (F.col("place") - F.col("phrase_place")).alias("diagonal")))
-    phrase = ["row", "doc_id", "n_words", "phrase", "label", "is_exact", "pairs"]
-    diagonals = votes.groupBy(*phrase, "diagonal").agg(
-        F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
+                     "phrase_code", "names", start.alias("diagonal"),
+                     F.when(~F.col("is_exact"), word_code(around)).alias("code")))
+    phrase = ["row", "doc_id", "n_words", "phrase", "label", "is_exact", "pairs", "phrase_code", "names"]
+    # All votes for a diagonal see the same words around it.
+    diagonals = votes.groupBy(*phrase, "diagonal").agg(F.count("*").alias("votes"), F.first("code").alias("code"))
     along = Window.partitionBy("row", "phrase").orderBy("diagonal")
     apart = F.col("is_exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK)
     spans = (diagonals.withColumn("apart", apart.cast("int"))
              .withColumn("span", F.coalesce(F.sum("apart").over(along), F.lit(0)))
              .groupBy(*phrase, "span")
              .agg(F.least(F.lit(1.0), F.sum("votes") / F.col("pairs")).alias("covered"),
-                  F.min("diagonal").alias("start"),
-                  (F.max("last") - F.min("first") + 1).alias("length")))
+                  F.sum("votes").alias("votes"), F.min("diagonal").alias("start"),
+                  F.collect_set("code").alias("codes")))
     found = F.when(F.col("is_exact"), F.col("covered") == 1).otherwise(
-        (F.col("covered") >= COVERED) & (F.col("length") <= F.col("pairs") + SLACK))
+        (F.col("votes") >= F.col("pairs") - BROKEN_PAIRS)
+        & F.exists("codes", lambda code: within_one_word(code, F.col("phrase_code"), F.col("names"))))
     base = F.col("found") & F.col("is_exact")
 
     def joined(condition):
