@@ -1,104 +1,157 @@
 """Dropping lines that recur across documents, by a log-template tree.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
-their first three words. Words with a digit are variable fields from the start.
-Inside a leaf, a line recurs if another document has it with the same fixed
-words. A leaf whose lines agree in most places also has a template of its own:
-the places where they differ are variable fields too. Each recurring line stays
-in the first document that has it. Short lines recur by chance too, so they need
-more documents.
+their first three words. Words with a digit are variable fields from the start,
+and upper and lower case count as the same. A leaf can hold several templates.
+In each line, the words that other lines of the leaf have in the same place are
+fixed, unless they are far rarer there than the line's most common word; the rest
+are variable fields. Lines with the same fixed words share a template. A template
+(or a line without one) recurs if another document has it, and stays in the first
+document only. Short lines recur by chance too, so they need more documents.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from campus.llm.tables import small_or_shuffled, write_table
+from campus.llm.shingles import BASE, mix, text_slices, word_hashes
+from campus.llm.tables import small_or_shuffled, with_unique_key, write_table
 
 FIELD = "<*>"
+SPACE = r"\x20\x09-\x0D"
+WITH_DIGIT = rf"[^{SPACE}]*[0-9][^{SPACE}]*"
 LEADING_WORDS = 3
 # Shorter lines recur by chance ...
 LEAST_WORDS = 5
 # ... unless so many documents have them.
 SHORT_LINE_DOCUMENTS = 5
-# A leaf needs this many lines before differing places count as variable fields.
-LEAST_LINES = 10
-# A word is fixed if this share of the leaf's lines has it in the same place ...
-FIXED = 0.9
-# ... and a template needs this share of fixed words.
+# A word is fixed if at least two lines of the leaf have it in this place, and this
+# share of the lines that have the line's most common word beyond the leading ones.
+FIXED = 0.2
+# A template needs this share of fixed words.
 AGREEING = 0.7
 
 
-def parse_lines(docs: DataFrame, least_words: int = 1) -> DataFrame:
-    """doc_id, line (its place) and words of each line, variable fields replaced."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    # A look at the first words is enough to pass over short lines before all words are taken apart.
-    long_enough = F.col("content").rlike(rf"^\s*+(?:\S++\s++){{{least_words - 1}}}\S")
-    masked = F.when(F.col("content").rlike(r"\d"), F.regexp_replace("content", r"[^\s\d]*+\d\S*+", FIELD)).otherwise(
-        F.col("content"))
-    return (lines.filter(long_enough)
-            .select("doc_id", "line", F.split(F.btrim(masked, F.lit(" \t\r\f\v")), r"\s++").alias("words"))
-            .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
-
-
-def after_first_document(lines: DataFrame, template: str, documents: int = 2) -> DataFrame:
-    """The lines whose template an earlier document has, if at least ``documents`` have it."""
-    seen = lines if documents == 2 else lines.select(template, "doc_id").distinct()
-    recurring = (seen.groupBy(template)
-                 .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n"))
-                 .filter((F.col("first_doc") < F.col("last_doc")) & (F.col("n") >= documents)).drop("last_doc", "n"))
-    return lines.join(recurring, template).filter(F.col("doc_id") > F.col("first_doc")).select("doc_id", "line")
-
-
-def lines_of_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of leaves that agree in most places: doc_id, line and leaf."""
-    # Repeats of a line say nothing about which of its words are fixed.
-    leaves = (lines.groupBy("leaf", "fixed_line").agg(F.min(F.struct("doc_id", "line")).alias("at"))
-              .groupBy("leaf").agg(F.count("*").alias("lines")).filter(F.col("lines") >= LEAST_LINES))
-    leaves = small_or_shuffled(leaves)
+def hash_lines(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """row, line, n_words, leaf and content (hashes) of each line that can recur."""
+    masked = pc.replace_substring_regex(lines.column("text"), WITH_DIGIT, FIELD)
+    words, starts = word_hashes(masked)
+    n_words, begins = np.diff(starts), starts[:-1]
+    places = np.arange(len(words)) - np.repeat(begins, n_words)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words + places.astype(np.uint64) * BASE), dtype=np.uint64)])
+    content = mix(sums[starts[1:]] - sums[begins])
+    leaf, padded = n_words.astype(np.uint64), np.concatenate([words, np.zeros(LEADING_WORDS, dtype=np.uint64)])
+    for i in range(LEADING_WORDS):
+        leaf = mix(leaf * BASE + np.where(n_words > i, padded[begins + i], np.uint64(0)))
+    has_letter = pc.match_substring_regex(masked, r"\p{L}").to_numpy(zero_copy_only=False)
+    kept = np.flatnonzero((n_words >= LEAST_WORDS) | ((n_words > 0) & has_letter))
+    return pa.RecordBatch.from_arrays(
+        [lines.column("row").take(pa.array(kept)), lines.column("line").take(pa.array(kept)),
+         pa.array(n_words[kept].astype(np.int64)), pa.array(leaf[kept].view(np.int64)),
+         pa.array(content[kept].view(np.int64))], names=["row", "line", "n_words", "leaf", "content"])
+
+
+def parse_lines(docs: DataFrame) -> DataFrame:
+    """The lines of ``docs`` (row, text) as ``hash_lines`` returns them."""
+    def parse(batches):
+        for batch in batches:
+            for texts in text_slices(batch):
+                lines = pc.split_pattern(texts.column("text"), "\n")
+                parents = pc.list_parent_indices(lines)
+                counts = pc.list_value_length(lines).fill_null(0).to_numpy(zero_copy_only=False)
+                line = np.arange(len(parents)) - np.repeat(np.cumsum(counts) - counts, counts)
+                rows = pa.RecordBatch.from_arrays(
+                    [texts.column("row").take(parents), pa.array(line.astype(np.int64)), pc.list_flatten(lines)],
+                    names=["row", "line", "text"])
+                yield from map(hash_lines, text_slices(rows))
+
+    return docs.mapInArrow(parse, "row long, line long, n_words long, leaf long, content long")
+
+
+def find_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The template of each line content that has one: content and template."""
+    mixed = (lines.groupBy("leaf").agg(F.min("content").alias("least"), F.max("content").alias("most"))
+             .filter("least < most").select("leaf"))
+    # Repeats of a line say nothing about which of its words are fixed, so one of them is read.
+    examples = (lines.join(small_or_shuffled(mixed), "leaf").groupBy("leaf", "content")
+                .agg(F.min(F.struct("row", "line")).alias("at")).select("at.row", "at.line", "leaf", "content"))
+    masked = F.regexp_replace(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+                              WITH_DIGIT, FIELD)
     words = write_table(
-        parse_lines(docs, LEAST_WORDS).join(leaves, "leaf")
-        .select("doc_id", "line", "leaf", "lines", F.xxhash64("words").alias("fixed_line"),
-                F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word")), "leaf-words")
-    fixed = (words.groupBy("leaf", "lines", "n_words", "place", "word", "fixed_line").agg(F.lit(1).alias("one"))
-             .groupBy("leaf", "lines", "n_words", "place", "word").agg(F.count("*").alias("n"))
-             .filter((F.col("n") >= FIXED * F.col("lines")) & (F.col("word") != FIELD)))
-    templates = (fixed.groupBy("leaf", "n_words").agg(F.count("*").alias("n_fixed"))
-                 .filter(F.col("n_fixed") >= AGREEING * F.col("n_words")).drop("n_words"))
-    fixed = fixed.select("leaf", "place", "word").join(templates, "leaf")
-    return (words.select("doc_id", "line", "leaf", "place", "word").join(fixed, ["leaf", "place", "word"])
-            .groupBy("doc_id", "line", "leaf", "n_fixed").count().filter(F.col("count") == F.col("n_fixed"))
-            .select("doc_id", "line", "leaf"))
+        docs.select("row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .join(small_or_shuffled(examples), ["row", "line"])
+        .select("leaf", "content", F.regexp_extract_all(masked, F.lit(f"[^{SPACE}]+"), F.lit(0)).alias("words"))
+        .select("leaf", "content", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
+        .filter(F.col("word") != FIELD).withColumn("word", F.xxhash64("word")), "leaf-words")
+    place = ["leaf", "place", "word"]
+    shared = words.groupBy(*place).agg(F.count("*").alias("n")).filter("n >= 2")
+    fixed = F.filter("shared", lambda word: (word["place"] < LEADING_WORDS) | (word["n"] >= FIXED * F.col("most")))
+    return (words.join(small_or_shuffled(shared), place).groupBy("leaf", "content", "n_words")
+            .agg(F.max(F.when(F.col("place") >= LEADING_WORDS, F.col("n"))).alias("most"),
+                 F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("shared"))
+            .withColumn("fixed", fixed).filter(F.size("fixed") >= AGREEING * F.col("n_words"))
+            .select("content", F.xxhash64("leaf", "fixed.place", "fixed.word").alias("template")))
+
+
+def after_first_document(lines: DataFrame, documents: int = 2) -> DataFrame:
+    """row and line of the lines whose template an earlier row has, if at least ``documents`` rows have it."""
+    seen = lines if documents == 2 else lines.select("template", "row").distinct()
+    recurring = (seen.groupBy("template")
+                 .agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"), F.count("*").alias("n"))
+                 .filter((F.col("first_row") < F.col("last_row")) & (F.col("n") >= documents))
+                 .select("template", "first_row"))
+    return (lines.join(small_or_shuffled(recurring), "template").filter(F.col("row") > F.col("first_row"))
+            .select("row", "line"))
+
+
+def without_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, n_lines, n_dropped and text of ``docs`` (doc_id, text, dropped), the dropped lines left out."""
+    def cut(batches):
+        for batch in batches:
+            texts, n_lines, n_dropped = [], [], []
+            for text, dropped in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist()):
+                n_lines.append(0 if text is None else text.count("\n") + 1)
+                n_dropped.append(len(dropped or ()))
+                if dropped:
+                    gone = set(dropped)
+                    text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+                texts.append(text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64()),
+                 pa.array(texts, pa.string())], names=["doc_id", "n_lines", "n_dropped", "text"])
+
+    return docs.select("doc_id", "text", "dropped").mapInArrow(cut, StructType([
+        docs.schema["doc_id"], StructField("n_lines", LongType()), StructField("n_dropped", LongType()),
+        StructField("text", StringType())]))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Texts without the lines that earlier documents have too.
 
-    ``docs`` has doc_id and text; rows with the same doc_id count as one
-    document, and rows without one keep all lines. Returns doc_id, n_lines,
-    n_dropped and text, one row for each row of ``docs``. Null stays null, with no
-    lines. Lines of fewer than five words go only if five documents have them, and
-    stay if they have no letter.
+    ``docs`` has doc_id and text. Each row is a document of its own; the first one
+    is that with the smallest doc_id, or the first in the table if ids repeat or
+    are missing. Returns doc_id, n_lines, n_dropped and text, one row for each row
+    of ``docs``. Null stays null, with no lines. Lines of fewer than five words go
+    only if five documents have them, and stay if they have no letter.
     """
-    docs = docs.select("doc_id", "text")
-    lines = write_table(parse_lines(docs.filter(F.col("doc_id").isNotNull()))
-                        .withColumn("short", F.size("words") < LEAST_WORDS)
-                        .filter(~F.col("short") | F.array_join("words", " ").rlike(r"\p{L}"))
-                        .select("doc_id", "line", "leaf", "short", F.xxhash64("words").alias("fixed_line")), "lines")
-    long_lines, short_lines = lines.filter("NOT short"), lines.filter("short")
-    templated = lines_of_templates(docs.filter(F.col("doc_id").isNotNull()), long_lines)
-    dropped = (after_first_document(long_lines.select("doc_id", "line", "fixed_line"), "fixed_line")
-               .unionByName(after_first_document(short_lines.select("doc_id", "line", "fixed_line"), "fixed_line",
-                                                 SHORT_LINE_DOCUMENTS))
-               .unionByName(after_first_document(templated, "leaf"))
-               .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
-    parts = F.split("text", "\n")
-    return (docs.join(dropped, "doc_id", "left")
-            .select("doc_id", F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
-                    F.greatest(F.lit(0), F.coalesce(F.size("dropped"), F.lit(0))).cast("long").alias("n_dropped"),
-                    F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(
-                        F.filter(parts, lambda _, line: ~F.array_contains("dropped", line)), "\n")).alias("text")))
+    docs, key = with_unique_key(docs.select("doc_id", "text"))
+    docs = docs.select(F.col(key).cast("long").alias("row"), "doc_id", "text")
+    lines = write_table(parse_lines(docs.select("row", "text")), "lines")
+    long_lines, short_lines = (lines.filter(F.col("n_words") >= LEAST_WORDS),
+                               lines.filter(F.col("n_words") < LEAST_WORDS))
+    templates = small_or_shuffled(find_templates(docs, long_lines))
+    long_lines = (long_lines.join(templates, "content", "left")
+                  .select("row", "line", F.coalesce("template", "content").alias("template")))
+    short_lines = short_lines.select("row", "line", F.col("content").alias("template"))
+    dropped = (after_first_document(long_lines)
+               .unionByName(after_first_document(short_lines, SHORT_LINE_DOCUMENTS))
+               .groupBy("row").agg(F.collect_list("line").alias("dropped")))
+    return without_lines(docs.join(dropped, "row", "left"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
