@@ -3,6 +3,7 @@ brute-force versions on the sf0.01 tables."""
 
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -85,6 +86,14 @@ def test_components_match_union_find(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 6, 8: 6, 9: 6, 10: 10}
 
 
+def test_components_of_a_long_chain_need_few_rounds(spark):
+    ids = list(range(3000))
+    random.Random(3).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    labels = connected_components(spark.range(3001), edges, max_rounds=20)
+    assert {(r.component, r["count"]) for r in labels.groupBy("component").count().collect()} == {(0, 3000), (3000, 1)}
+
+
 def _exact_ridge(pdf):
     """Exact minimiser via the Schur complement on (m, course effects)."""
     s_idx, s_keys = pdf.student_id.factorize()
@@ -144,6 +153,37 @@ def test_recommendations_skip_taken_courses(spark, tb):
     assert recs.groupBy("student_id").count().agg(F.max("count")).first()[0] == 3
 
 
+def test_recommendations_score_all_related_courses(spark, monkeypatch):
+    """Lists equal a plain sum over all related courses, also with several blocks."""
+    rng = random.Random(5)
+    # Odd rows: a student with one course nobody else takes, and one without any grade.
+    rows = [(s, c, float(rng.randrange(5))) for s in range(60) for c in rng.sample(range(100, 190), 8)]
+    rows.append((99, 500, 4.0))
+    grades = spark.createDataFrame(rows, "student_id long, course_id long, q double")
+    taken = grades.select("student_id", "course_id").union(spark.createDataFrame([(98, 600)], "a long, b long"))
+    by_student, students_of = {}, {}
+    for s, c, q in rows:
+        by_student.setdefault(s, {})[c] = q
+        students_of.setdefault(c, set()).add(s)
+    expected = {}
+    for student, courses in by_student.items():
+        scores = {}
+        for course in courses:
+            for other in set().union(*(by_student[s] for s in students_of[course])) - set(courses):
+                both = students_of[course] & students_of[other]
+                if both:
+                    points = sum(by_student[s][other] for s in both) / len(both)
+                    scores[other] = scores.get(other, 0) + len(both) / len(students_of[course]) * (1 + points)
+        expected[student] = sorted(scores.values(), reverse=True)[:7], scores
+    monkeypatch.setattr(insights, "STUDENTS_AT_ONCE", 13)
+    monkeypatch.setattr(insights, "WEIGHTS_AT_ONCE", 900)
+    found = {}
+    for r in insights.recommend_from(grades, taken, k=7).orderBy("student_id", "rank").collect():
+        assert r.score == pytest.approx(expected[r.student_id][1][r.course_id])
+        found.setdefault(r.student_id, []).append(r.score)
+    assert found == {s: pytest.approx(best) for s, (best, _) in expected.items() if best}
+
+
 def test_recommendations_beat_the_most_popular_courses(spark, tb):
     """One course of each student is hidden; the lists should contain it more often."""
     from pyspark.sql import Window
