@@ -87,14 +87,13 @@ def top_k_search(vectors: DataFrame, is_query, k: int = TOP) -> DataFrame:
 
     candidates = write_table(
         vectors.groupBy("width", block_of(candidate_blocks).alias("candidate_block"))
-        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("candidates"))
-        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))), "candidates")
+        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("candidates")), "candidates")
 
     def pairs(floors: DataFrame) -> DataFrame:
         packed = (floors.groupBy("width", block_of(query_blocks).alias("query_block"))
                   .agg(F.collect_list(F.struct("vec_id", "floor", "vector")).alias("queries"))
                   .withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1)))))
-        return packed.join(candidates, ["width", "query_block", "candidate_block"]).select("queries", "candidates")
+        return packed.join(candidates, ["width", "candidate_block"]).select("queries", "candidates")
 
     def count_bins(shift):
         def count(batches):
