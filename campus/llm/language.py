@@ -99,12 +99,24 @@ def infer_languages(text: str, probabilities: np.ndarray) -> dict[int, float]:
     return dict(zip(chosen.tolist(), shares.tolist()))
 
 
+def fits_no_language(text: str, shares: dict[int, float], probabilities: np.ndarray) -> bool:
+    """Whether equal chances for all trigrams explain a text better than its languages do.
+
+    They must do so by more than the penalty, so a short text of rare words isn't refused.
+    """
+    counts = trigram_counts(text)
+    found = np.flatnonzero(counts)
+    chances = np.array(list(shares.values())) @ probabilities[np.ix_(list(shares), found)]
+    return bool(counts[found] @ np.log(chances * BUCKETS) < -PENALTY)
+
+
 def with_language(docs: DataFrame, langs: list[str], probabilities: np.ndarray, kept: list[str],
-                  lang: str = "lang_pred", score: str = "score") -> DataFrame:
+                  lang: str = "lang_pred", score: str = "score", refuse: bool = False) -> DataFrame:
     """Columns ``kept`` of ``docs``, each text's main language and its proportion.
 
     Whole texts are read. Null texts and texts without a letter get ``und`` and
-    0, as do all texts if no language was learnt.
+    0, as do all texts if no language was learnt and, with ``refuse``, those that
+    none of the learnt languages fits.
     """
     model = docs.sparkSession.sparkContext.broadcast(probabilities)
 
@@ -118,6 +130,10 @@ def with_language(docs: DataFrame, langs: list[str], probabilities: np.ndarray,
                     scores.append(0.0)
                     continue
                 shares = infer_languages(text, model.value)
+                if refuse and fits_no_language(text, shares, model.value):
+                    found.append(UNKNOWN)
+                    scores.append(0.0)
+                    continue
                 best = max(shares, key=shares.get)
                 found.append(langs[best])
                 scores.append(min(1.0, shares[best]))
@@ -131,8 +147,9 @@ def with_language(docs: DataFrame, langs: list[str], probabilities: np.ndarray,
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in no language, columns unchanged.
+    """``docs`` without those in no known language, columns unchanged.
 
+    Random letters and languages that no row names go.
     The languages are learnt from the rows that name one. A missing ``lang`` is
     filled with the language found; given ones stay. If no row names one, all
     texts with a letter stay.
@@ -140,7 +157,8 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     model = learn_languages(docs)
     if not model[0]:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = with_language(docs, *model, kept=docs.columns, lang="found_lang_", score="found_score_")
+    found = with_language(docs, *model, kept=docs.columns, lang="found_lang_", score="found_score_",
+                          refuse=True)
     return (found.filter(F.col("found_lang_") != UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "found_lang_")).select(*docs.columns))
 

@@ -40,3 +40,12 @@ def test_only_texts_in_no_language_are_rejected(spark):
 def test_texts_stay_if_no_language_is_known(spark):
     docs = frame(spark, [(1, "some words"), (2, "12 3"), (3, None), (4, "слово")])
     assert sorted(r.doc_id for r in in_known_language(docs).collect()) == [1, 4]
+
+
+def test_random_letters_are_rejected(spark):
+    rng = random.Random(12)
+    # Random letters, made up for this test, against texts in the learnt languages that name none.
+    noise = [(300 + i, "".join(rng.choices("bcdfghjklmnpqrstvwxz ", k=2000))) for i in range(5)]
+    clean = [(400 + i, prose(rng, 1 + 10 * i, "en" if i % 2 else "de")) for i in range(20)]
+    got = {r.doc_id for r in in_known_language(corpus(spark).union(frame(spark, noise + clean))).collect()}
+    assert got == {*range(80), *range(400, 420)}
