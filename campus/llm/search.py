@@ -1,7 +1,9 @@
 """Exact top-k search by distributed histogram selection.
 
 Vectors are packed into blocks, and every block of queries meets every block
-of candidates once in each pass. The first passes only count scores: their
+of candidates once in each pass. Candidate blocks lie in regions, and a query
+block is copied once for each region, not for each candidate block, so copies
+stay few when the table grows. The first passes only count scores: their
 histograms, added up over all blocks, locate each query's k-th best score to
 within one bin, and each pass splits that bin further until it is a single
 score. The last pass returns the candidates that reach it.
@@ -23,6 +25,7 @@ TOP = 5
 QUERY_STEP = 50
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 4096
+REGION_BLOCKS = 64
 BIN_BITS = 12
 
 
@@ -44,11 +47,22 @@ def matrix(vectors: pa.Array) -> np.ndarray:
 
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact integer products; through floating point where that is exact too."""
-    if float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2 ** 53:
-        return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
+    a, b = a.astype(np.int64), b.astype(np.int64)
+    bound = float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1]
+    for kind, exact_below in ((np.float32, 2 ** 24), (np.float64, 2 ** 53)):
+        if bound < exact_below:
+            return (a.astype(kind) @ b.T.astype(kind)).astype(np.int64)
     return a @ b.T
 
 
+def best_places(scores: np.ndarray, k: int, lowest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` best scores and all that equal the last of them."""
+    least = np.full((len(scores), 1), lowest + 1)
+    if scores.shape[1] > k:
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k, None])
+    return np.nonzero(scores >= least)
+
+
 def scored_pairs(batches):
     """For each pair of blocks: the queries' ids and floors, the candidates' ids and the scores.
 
@@ -81,38 +95,46 @@ def top_k_search(vectors: DataFrame, is_query, k: int = TOP) -> DataFrame:
     if not queries:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     query_blocks, candidate_blocks = math.ceil(queries / QUERY_BLOCK), math.ceil(rows / CANDIDATE_BLOCK)
+    # Few enough regions for few copies of the queries, but work for every core.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    regions = min(candidate_blocks, max(4 * cores, math.ceil(candidate_blocks / REGION_BLOCKS)))
+    narrow = next(kind for kind, bits in (("short", 15), ("int", 31), ("long", 64)) if largest < 2 ** bits)
+    vectors = vectors.withColumn("vector", F.col("vector").cast(f"array<{narrow}>"))
 
     def block_of(n):
         return F.pmod(F.xxhash64("vec_id"), F.lit(n))
 
     candidates = write_table(
         vectors.groupBy("width", block_of(candidate_blocks).alias("candidate_block"))
-        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("candidates")), "candidates")
+        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("candidates"))
+        .select("width", (F.col("candidate_block") % regions).alias("region"), "candidates"), "candidates")
 
     def pairs(floors: DataFrame) -> DataFrame:
         packed = (floors.groupBy("width", block_of(query_blocks).alias("query_block"))
                   .agg(F.collect_list(F.struct("vec_id", "floor", "vector")).alias("queries"))
-                  .withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1)))))
-        return packed.join(candidates, ["width", "candidate_block"]).select("queries", "candidates")
+                  .withColumn("region", F.explode(F.sequence(F.lit(0), F.lit(regions - 1)))))
+        # Spark takes the copied blocks for as small as one copy, and would broadcast them all.
+        return packed.hint("merge").join(candidates, ["width", "region"]).select("queries", "candidates")
 
     def count_bins(shift):
         def count(batches):
             for ids, _, scores, lowest in scored_pairs(batches):
                 # Bins below a block's own k-th score can't hold the k-th score of all blocks.
-                best = np.partition(scores, -k, axis=1)[:, -k:] if scores.shape[1] > k else scores
-                query, column = np.nonzero(best != lowest)
-                found, n = np.unique(np.stack([ids[query], best[query, column] >> shift]), axis=1, return_counts=True)
+                query, column = best_places(scores, k, lowest)
+                found, n = np.unique(np.stack([ids[query], scores[query, column] >> shift]), axis=1, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[0]), pa.array(found[1]), pa.array(n.astype(np.int64))], names=["vec_id", "bin", "n"])
         return count
 
     def best_rows(batches):
         for ids, others, scores, lowest in scored_pairs(batches):
-            order = np.lexsort((np.broadcast_to(others, scores.shape), -np.maximum(scores, lowest + 1)), axis=1)[:, :k]
-            kept = np.take_along_axis(scores, order, axis=1)
-            query, column = np.nonzero(kept != lowest)
+            query, column = best_places(scores, k, lowest)
+            order = np.lexsort((others[column], -scores[query, column], query))
+            query, column = query[order], column[order]
+            first = np.arange(len(query)) - np.searchsorted(query, query) < k
+            query, column = query[first], column[first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[query]), pa.array(others[order[query, column]]), pa.array(kept[query, column])],
+                [pa.array(ids[query]), pa.array(others[column]), pa.array(scores[query, column])],
                 names=["query_id", "vec_id", "score"])
 
     # Every score lies within this many bits.

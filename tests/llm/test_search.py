@@ -32,3 +32,9 @@ def test_no_queries_and_no_rows(spark):
     assert top_k_search(vectors, F.col("vec_id") == 2).count() == 0
     assert top_k_search(vectors, F.col("vec_id") == 1).count() == 0
     assert top_k_search(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_copies_of_query_blocks_are_not_broadcast(spark, capsys):
+    frame = spark.createDataFrame([(i, [i / 50, 0.5], "x") for i in range(50)], SCHEMA)
+    top_k_search(whole_vectors(frame), F.col("vec_id") % 10 == 0).explain()
+    assert "Broadcast" not in capsys.readouterr().out
