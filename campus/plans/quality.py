@@ -40,7 +40,7 @@ def orphan_enrollments(spark, source) -> DataFrame:
         by_table.setdefault(table, []).append((column, target))
     parts = []
     for table, refs in by_table.items():
-        df = tables[table].select(*[c for c, _ in refs])
+        df = (tables.whole_log() if table == "enrollments" else tables[table]).select(*[c for c, _ in refs])
         aggs = []
         for i, (column, target) in enumerate(refs):
             flag = f"_hit{i}"
@@ -113,7 +113,7 @@ def grade_change_audit(spark, source) -> DataFrame:
     """(student, offering) pairs whose posted grade changed between record
     versions, with the first and last posted grade and when each came."""
     tables = tables_of(spark, source)
-    posted = tables.enrollments.filter(is_graded(F.col("grade_id"))).select(
+    posted = tables.whole_log().filter(is_graded(F.col("grade_id"))).select(
         "student_id", "offering_id", "grade_id", "recorded_at")
     out = posted.groupBy("student_id", "offering_id").agg(
         F.count_distinct("grade_id").alias("_grades"),
@@ -130,7 +130,7 @@ def grade_posting_latency(spark, source) -> DataFrame:
     """Per term: how many days after the term's end final grades were first
     posted (lower median, maximum, and count above 14 days)."""
     tables = tables_of(spark, source)
-    first = (tables.enrollments.filter(is_graded(F.col("grade_id")))
+    first = (tables.whole_log().filter(is_graded(F.col("grade_id")))
              .groupBy("student_id", "offering_id").agg(F.min("recorded_at").alias("posted_at")))
     terms = tables.small("terms").filter(F.col("end_date").isNotNull()).select("term_id", "end_date")
     rows = (first.join(tables.offerings.select("offering_id", "term_id"), "offering_id")
