@@ -95,16 +95,17 @@ def quarantine(tables: Tables, raw: DataFrame | None = None) -> DataFrame:
             .select(*ENROLLMENT_COLUMNS, "reason"))
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, *part: str) -> DataFrame:
     """Keep the winning version of each (student_id, offering_id).
 
     Exact repeats collapse with the rest of the pair's versions. The window
     is partitioned by the pair and filtered to its first row, which lets
     Spark keep only the first row per pair within each map task before the
     shuffle (a partial group limit), so copies and superseded versions
-    collapse where they are read.
+    collapse where they are read. Rows already partitioned by a column that
+    follows from the pair stay where they are if it is given as ``part``.
     """
-    w = Window.partitionBy("student_id", "offering_id").orderBy(*version_order())
+    w = Window.partitionBy(*part, "student_id", "offering_id").orderBy(*version_order())
     return (rows.withColumn("_version", F.row_number().over(w))
                 .filter(F.col("_version") == 1)
                 .drop("_version"))

@@ -47,7 +47,8 @@ def merge_rows(spark: SparkSession, tables: Tables, store_root: str, rows: DataF
     # Records of one day concern few terms. A term is cut further, so that a popular one is no single part.
     part = F.concat_ws("-", F.coalesce("term_id", F.lit(0)), F.pmod(F.xxhash64("student_id"), F.lit(TERM_BUCKETS)))
     good = flagged.filter(F.col("reason").isNull()).withColumn("part", part)
-    store.merge(good, lambda old, new: latest_versions(old.unionByName(new)), list(batch_ids))
+    # Each part is merged in one task, which writes one file; otherwise every task would write to every part.
+    store.merge(good, lambda old, new: latest_versions(old.unionByName(new).repartition("part"), "part"), list(batch_ids))
 
 
 def apply_batches(spark: SparkSession, tables: Tables, store_root: str,
