@@ -4,6 +4,7 @@ brute-force versions on the sf0.01 tables."""
 import math
 import os
 import random
+import uuid
 
 import numpy as np
 import pytest
@@ -184,6 +185,30 @@ def test_recommendations_score_all_related_courses(spark, monkeypatch):
     assert found == {s: pytest.approx(best) for s, (best, _) in expected.items() if best}
 
 
+def test_students_with_equal_courses_are_scored_once(spark, monkeypatch, tmp_path):
+    """Weights are copied for each block of students, so copies of a list make no further blocks."""
+    rows = [(s, c, 3.0) for s in range(40) for c in (1, 2)] + [(40, 2, 3.0), (40, 3, 3.0)]
+    grades = spark.createDataFrame(rows, "student_id long, course_id long, q double")
+    best_related, folder = insights.best_related, str(tmp_path)
+
+    def noted(students, weights, k):
+        with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+            file.write(str(students.num_rows))
+        return best_related(students, weights, k)
+
+    monkeypatch.setattr(insights, "best_related", noted)
+    found = insights.recommend_from(grades, grades.select("student_id", "course_id")).collect()
+    assert sorted((r.student_id, r.course_id, r.rank) for r in found) == [(s, 3, 1) for s in range(40)] + [(40, 1, 1)]
+    assert {int(file.read_text()) for file in tmp_path.iterdir()} <= {0, 2}
+
+
+def test_courses_without_known_points_are_not_recommended(spark):
+    rows = [(1, 10, 4.0), (2, 10, 4.0), (2, 11, None), (2, 12, 3.0), (2, 13, 2.0)]
+    grades = spark.createDataFrame(rows, "student_id long, course_id long, q double")
+    found = insights.recommend_from(grades, grades.select("student_id", "course_id"), k=2)
+    assert [tuple(r) for r in found.collect()] == [(1, 12, 2.0, 1)]
+
+
 def test_recommendations_beat_the_most_popular_courses(spark, tb):
     """One course of each student is hidden; the lists should contain it more often."""
     from pyspark.sql import Window
