@@ -58,15 +58,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 # A task that sorts or groups this many records needs roughly 100 to 200 MB of memory.
 ROWS_PER_PARTITION = 500_000
+# By default Spark splits a popular key's partition only from 256 MB, which can take gigabytes to sort.
+SKEWED_PARTITION = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+                    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def cut_shuffles_for(spark: SparkSession, rows: int) -> None:
     """Let the session cut reads and shuffles into enough partitions for a log of ``rows`` records.
 
     By itself Spark merges partitions until each core has one, so the memory of a
-    task would grow with the log. Higher numbers set for the session stay.
+    task would grow with the log. Higher numbers set for the session stay, and so do sizes. Joins
+    also split the partition of a popular offering into parts of about that size.
     """
     needed = math.ceil(rows / ROWS_PER_PARTITION)
+    if needed > spark.sparkContext.defaultParallelism:
+        for key in SKEWED_PARTITION.keys() - spark.conf.getAll.keys():
+            spark.conf.set(key, SKEWED_PARTITION[key])
     for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.minPartitionNum",
                 "spark.sql.files.minPartitionNum"):
         if needed > max(int(spark.conf.get(key, None) or 0), spark.sparkContext.defaultParallelism):

@@ -26,3 +26,13 @@ def test_higher_numbers_of_partitions_stay(spark):
     session.conf.set(PARTITIONS[0], 500)
     campus.session.cut_shuffles_for(session, 100 * campus.session.ROWS_PER_PARTITION)
     assert [session.conf.get(key) for key in PARTITIONS] == ["500", "100", "100"]
+
+
+def test_a_long_log_splits_the_partitions_of_popular_keys(spark):
+    threshold, size = campus.session.SKEWED_PARTITION
+    session = spark.newSession()
+    session.conf.set(size, "48m")
+    campus.session.cut_shuffles_for(session, 100)
+    assert threshold not in session.conf.getAll
+    campus.session.cut_shuffles_for(session, 100 * campus.session.ROWS_PER_PARTITION)
+    assert (session.conf.get(threshold), session.conf.get(size)) == ("16m", "48m")
