@@ -61,6 +61,9 @@ ROWS_PER_PARTITION = 500_000
 # By default Spark splits a popular key's partition only from 256 MB, which can take gigabytes to sort.
 SKEWED_PARTITION = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
                     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+# Spark broadcasts a table by its size in files. Millions of ids take a few MB there, but hundreds of MB
+# in the hash table that every task then holds.
+SIZE_IN_FILES = {"spark.sql.sources.fileCompressionFactor": "10"}
 
 
 def cut_shuffles_for(spark: SparkSession, rows: int) -> None:
@@ -68,12 +71,14 @@ def cut_shuffles_for(spark: SparkSession, rows: int) -> None:
 
     By itself Spark merges partitions until each core has one, so the memory of a
     task would grow with the log. Higher numbers set for the session stay, and so do sizes. Joins
-    also split the partition of a popular offering into parts of about that size.
+    also split the partition of a popular offering into parts of about that size, and
+    tables that grow with the log, such as the students, are shuffled instead of broadcast.
     """
     needed = math.ceil(rows / ROWS_PER_PARTITION)
     if needed > spark.sparkContext.defaultParallelism:
-        for key in SKEWED_PARTITION.keys() - spark.conf.getAll.keys():
-            spark.conf.set(key, SKEWED_PARTITION[key])
+        settings = SKEWED_PARTITION | SIZE_IN_FILES
+        for key in settings.keys() - spark.conf.getAll.keys():
+            spark.conf.set(key, settings[key])
     for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.minPartitionNum",
                 "spark.sql.files.minPartitionNum"):
         if needed > max(int(spark.conf.get(key, None) or 0), spark.sparkContext.defaultParallelism):

@@ -36,3 +36,19 @@ def test_a_long_log_splits_the_partitions_of_popular_keys(spark):
     assert threshold not in session.conf.getAll
     campus.session.cut_shuffles_for(session, 100 * campus.session.ROWS_PER_PARTITION)
     assert (session.conf.get(threshold), session.conf.get(size)) == ("16m", "48m")
+
+
+def test_a_long_log_is_not_joined_by_broadcasting_many_ids(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.range(200_000).write.parquet(f"{tmp_path}/students.parquet")
+    size = sum(f.stat().st_size for f in (tmp_path / "students.parquet").iterdir())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 2 * size)
+
+    def is_broadcast():
+        students = session.read.parquet(f"{tmp_path}/students.parquet")
+        session.range(10_000_000).join(students, "id").explain()
+        return "BroadcastHashJoin" in capsys.readouterr().out
+
+    assert is_broadcast()
+    campus.session.cut_shuffles_for(session, 100 * campus.session.ROWS_PER_PARTITION)
+    assert not is_broadcast()
