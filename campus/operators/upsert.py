@@ -41,14 +41,21 @@ def merge_rows(spark: SparkSession, tables: Tables, store_root: str, rows: DataF
     flagged = flag_records(tables, rows.select(*ENROLLMENT_COLUMNS),
                            offerings=tables.offerings.select("offering_id", "term_id"))
     tag = "-".join(batch_ids[:1] + batch_ids[-1:])
-    (flagged.filter(F.col("reason").isNotNull()).select(*ENROLLMENT_COLUMNS, "reason")
-        .withColumn("day", F.to_date("recorded_at"))
-        .write.mode("overwrite").partitionBy("day").parquet(f"{store_root}/quarantine/batch={tag}"))
     # Records of one day concern few terms. A term is cut further, so that a popular one is no single part.
     part = F.concat_ws("-", F.coalesce("term_id", F.lit(0)), F.pmod(F.xxhash64("student_id"), F.lit(TERM_BUCKETS)))
-    good = flagged.filter(F.col("reason").isNull()).withColumn("part", part)
-    # Each part is merged in one task, which writes one file; otherwise every task would write to every part.
-    store.merge(good, lambda old, new: latest_versions(old.unionByName(new).repartition("part"), "part"), list(batch_ids))
+    # The quarantine, the list of parts and the merge all read the checked records.
+    flagged = flagged.withColumn("part", part).persist()
+    try:
+        # The few bad rows of a day are gathered first; otherwise every task would write a file for every day.
+        (flagged.filter(F.col("reason").isNotNull()).select(*ENROLLMENT_COLUMNS, "reason")
+            .withColumn("day", F.to_date("recorded_at"))
+            .repartition(spark.sparkContext.defaultParallelism, "day")
+            .write.mode("overwrite").partitionBy("day").parquet(f"{store_root}/quarantine/batch={tag}"))
+        # Each part is merged in one task, which writes one file; otherwise every task would write to every part.
+        store.merge(flagged.filter(F.col("reason").isNull()),
+                    lambda old, new: latest_versions(old.unionByName(new).repartition("part"), "part"), list(batch_ids))
+    finally:
+        flagged.unpersist()
 
 
 def apply_batches(spark: SparkSession, tables: Tables, store_root: str,

@@ -54,3 +54,15 @@ def enr(student_id, course, term, grade, credits=3, at=None, source="registrar")
     """One enrollment record of ``student_id`` in the default offering."""
     at = at or T(2020, 6, 1)
     return (student_id, course * 10 + term, grade, credits, at, source)
+
+
+def count_reads(df):
+    """The same rows, and a counter of how often one was read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
