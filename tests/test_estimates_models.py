@@ -16,6 +16,7 @@ from campus.plans import activity, estimates, insights
 from campus.plans.common import current, with_grades, with_terms
 from campus.plans.progress import rollup_of
 from campus.sources.tables import Tables
+from tests.fixtures import count_reads, enr, student, tables
 
 
 @pytest.fixture(scope="module")
@@ -237,3 +238,13 @@ def test_segments_cover_every_enrolled_student(spark, tb):
 def test_activity_totals_agree(spark, tb):
     heads = activity.offering_headcount(spark, tb).agg(F.sum("students")).first()[0]
     assert heads == current(tb).count()
+
+
+def test_grade_prediction_reads_the_log_once(spark):
+    log = [enr(s, 10 + c, t, 1 + (s + c) % 8) for s in range(1, 11) for c in range(5) for t in (2, 4)]
+    known = tables(spark, log, students=[student(s) for s in range(1, 11)])
+    records, reads = count_reads(known.enrollments)
+    frames = {name: known[name] for name in ("students", "offerings", "grades", "terms")}
+    predicted = insights.grade_prediction(spark, Tables.from_frames(spark, frames | {"enrollments": records}), test_year=2021)
+    assert len(predicted.collect()) == 50
+    assert reads.value == len(log)
