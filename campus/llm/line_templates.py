@@ -73,6 +73,23 @@ def parse_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(parse, "row long, line long, n_words long, leaf long, content long")
 
 
+def words_to_compare(lines: DataFrame) -> DataFrame:
+    """content, needed and word of each word in ``lines`` (leaf, content, text) that may be fixed or not.
+
+    All lines of a leaf have the same leading words, so these are fixed and left out;
+    ``needed`` says how many others have to be. ``word`` stands for the word in this
+    place of this leaf.
+    """
+    masked = F.regexp_replace(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+                              WITH_DIGIT, FIELD)
+    leading = F.size(F.filter(F.slice("words", 1, LEADING_WORDS), lambda word: word != FIELD))
+    return (lines.select("leaf", "content", F.regexp_extract_all(masked, F.lit(f"[^{SPACE}]+"), F.lit(0)).alias("words"))
+            .select("leaf", "content", (F.ceil(AGREEING * F.size("words")) - leading).alias("needed"),
+                    F.posexplode("words").alias("place", "word"))
+            .filter((F.col("place") >= LEADING_WORDS) & (F.col("word") != FIELD))
+            .select("content", "needed", F.xxhash64("leaf", "place", "word").alias("word")))
+
+
 def find_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The template of each line content that has one: content and template."""
     mixed = (lines.groupBy("leaf").agg(F.min("content").alias("least"), F.max("content").alias("most"))
@@ -80,22 +97,14 @@ def find_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     # Repeats of a line say nothing about which of its words are fixed, so one of them is read.
     examples = (lines.join(small_or_shuffled(mixed), "leaf").groupBy("leaf", "content")
                 .agg(F.min(F.struct("row", "line")).alias("at")).select("at.row", "at.line", "leaf", "content"))
-    masked = F.regexp_replace(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
-                              WITH_DIGIT, FIELD)
-    words = write_table(
-        docs.select("row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .join(small_or_shuffled(examples), ["row", "line"])
-        .select("leaf", "content", F.regexp_extract_all(masked, F.lit(f"[^{SPACE}]+"), F.lit(0)).alias("words"))
-        .select("leaf", "content", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
-        .filter(F.col("word") != FIELD).withColumn("word", F.xxhash64("word")), "leaf-words")
-    place = ["leaf", "place", "word"]
-    shared = words.groupBy(*place).agg(F.count("*").alias("n")).filter("n >= 2")
-    fixed = F.filter("shared", lambda word: (word["place"] < LEADING_WORDS) | (word["n"] >= FIXED * F.col("most")))
-    return (words.join(small_or_shuffled(shared), place).groupBy("leaf", "content", "n_words")
-            .agg(F.max(F.when(F.col("place") >= LEADING_WORDS, F.col("n"))).alias("most"),
-                 F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("shared"))
-            .withColumn("fixed", fixed).filter(F.size("fixed") >= AGREEING * F.col("n_words"))
-            .select("content", F.xxhash64("leaf", "fixed.place", "fixed.word").alias("template")))
+    words = write_table(words_to_compare(docs.select("row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+                                         .join(small_or_shuffled(examples), ["row", "line"])), "leaf-words")
+    shared = words.groupBy("word").agg(F.count("*").alias("n")).filter("n >= 2")
+    fixed = F.filter("shared", lambda word: word["n"] >= FIXED * F.col("most"))
+    return (words.join(small_or_shuffled(shared), "word").groupBy("content", "needed")
+            .agg(F.max("n").alias("most"), F.array_sort(F.collect_list(F.struct("word", "n"))).alias("shared"))
+            .withColumn("fixed", fixed).filter(F.size("fixed") >= F.col("needed"))
+            .select("content", F.xxhash64("fixed.word").alias("template")))
 
 
 def after_first_document(lines: DataFrame, documents: int = 2) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from campus.llm.line_templates import drop_recurring_lines
+from campus.llm.line_templates import drop_recurring_lines, words_to_compare
 from tests.llm.corpus import frame
 
 NOTICE = "Posted by the editors on 12 May"
@@ -87,3 +87,11 @@ def test_dropped_lines_equal_a_search_line_by_line(spark):
     assert len(expected) > 100
     assert got == {doc: "\n".join(line for i, line in enumerate(text.split("\n")) if (doc, i) not in expected)
                    for doc, text in rows}
+
+
+def test_only_words_behind_the_leading_ones_are_compared(spark):
+    lines = spark.createDataFrame([(5, 1, "On 12 May the editors wrote this notice"), (5, 2, "On 7 May the editors left")],
+                                  "leaf long, content long, text string")
+    got = words_to_compare(lines).collect()
+    assert Counter((r.content, r.needed) for r in got) == {(1, 4): 5, (2, 3): 3}
+    assert len({r.word for r in got}) == 6
