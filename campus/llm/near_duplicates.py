@@ -112,11 +112,12 @@ def register_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def centre_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that share a band, one of them a centre.
+    """Pairs of a document (a) and a centre (b) that share a band.
 
     The centres of each band's groups are the smallest and the largest id and one
     picked by hash. These pairs connect most of a large group of near copies, and
     their number grows in proportion to it. ``unconnected_pairs`` finds the rest.
+    Two documents make one pair at most, also if each is a centre of the other.
     """
     bands = sketches.select("doc_id", F.posexplode("bands").alias("band", "registers"))
     centres = (bands.groupBy("band", "registers")
@@ -126,7 +127,9 @@ def centre_pairs(sketches: DataFrame) -> DataFrame:
     return (bands.join(centres, ["band", "registers"])
             .select("doc_id", F.explode(F.array_distinct(F.array("first", "last", "picked"))).alias("centre"))
             .filter(F.col("doc_id") != F.col("centre"))
-            .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
+            .groupBy(F.least("doc_id", "centre").alias("low"), F.greatest("doc_id", "centre").alias("high"))
+            .agg(F.min("centre").alias("b"))
+            .select(F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("a"), "b"))
 
 
 def similar_by_registers(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -270,6 +273,19 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify, "a long, b long")
 
 
+def connecting_links(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same documents.
+
+    ``links`` has documents (a) with their centres (b), a few for each band at most.
+    A document keeps the link to its smallest centre, and its other centres are
+    linked to that one. A large group shares its centres, so about one link is left
+    for each of its documents.
+    """
+    return (links.groupBy("a").agg(F.min("b").alias("least"), F.collect_set("b").alias("centres"))
+            .select(F.col("least").alias("a"), F.explode(F.array_append("centres", F.col("a"))).alias("b"))
+            .filter("a != b").distinct())
+
+
 def linked_components(links: DataFrame) -> DataFrame:
     """The component of each document that has a link."""
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -294,7 +310,7 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
     distinct = classes.select(F.col("first_copy").alias("doc_id"), "bands")
     pairs = write_table(similar_by_registers(centre_pairs(distinct), distinct), "pairs")
     paired = collect_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), length)
-    links = write_table(verified_links(pairs, paired, percent), "links")
+    links = write_table(connecting_links(verified_links(pairs, paired, percent)), "links")
     still_open = collect_sets(docs, open_documents(distinct, linked_components(links)), length)
     more = write_table(unconnected_pairs(still_open, percent), "more-pairs")
     components = linked_components(links.unionByName(

@@ -1,7 +1,7 @@
 import itertools
 import random
 
-from campus.llm.near_duplicates import group_near_duplicates, one_of_each_group, without_near_duplicates
+from campus.llm.near_duplicates import connecting_links, group_near_duplicates, one_of_each_group, without_near_duplicates
 from tests.llm.corpus import frame, prose
 
 
@@ -81,3 +81,14 @@ def test_rows_with_the_same_id_or_none_are_compared_like_others(spark):
     rows = [(1, a), (1, b), (1, a), (None, a), (None, c), (None, c), (2, b), (2, None)]
     kept = [r.text for r in without_near_duplicates(frame(spark, rows)).collect()]
     assert sorted(kept, key=str) == sorted([a, b, c, None], key=str)
+
+
+def test_a_large_group_keeps_about_one_link_for_each_document(spark):
+    links = [(i, 1 + i % 7) for i in range(10, 500)] + [(i, 8 + i % 2) for i in range(10, 500)] + [(900, 901), (902, 901)]
+    got = connecting_links(spark.createDataFrame(links, "a long, b long")).collect()
+    label = {i: i for link in links for i in link}
+    for _ in range(20):
+        for a, b in got:
+            label[a] = label[b] = min(label[a], label[b])
+    assert set(label.values()) == {1, 900}
+    assert len(got) <= len(label) + 14
