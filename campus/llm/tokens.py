@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,9 @@ ANY_SPACE = r"\s\x1c-\x1f\x85\xa0\u180e\u200b\u2060\ufeff"
 LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 PIECE = re.compile(rf"[ \n]?[{LETTERS}]+(?![^\x00-@\[-`{{-\x7f])"
                    rf"|[ \n]?[^ \n]*(?:(?<=[{ANY_SPACE}])[ \n][^ \n]*)*")
-REMEMBERED_PIECES = 1_000_000
+# Pieces that recur are mostly met early, so the first ones stay when there are too many.
+REMEMBERED_PIECES = 300_000
+KEPT_PIECES = 100_000
 REMEMBERED_LENGTH = 48
 
 # Row s marks the first s + 1 of four little-endian bytes.
@@ -88,12 +91,12 @@ class PieceEncoder(dict):
                     at = found.index(None, at + 1)
                     found[at] = self[p[at]]
         result = [b"".join(x) for x in coded]
+        for piece in new:
+            if len(piece) > REMEMBERED_LENGTH:
+                del self[piece]
         if len(self) > REMEMBERED_PIECES:
-            self.clear()
-        else:
-            for piece in new:
-                if len(piece) > REMEMBERED_LENGTH:
-                    del self[piece]
+            for piece in list(islice(self, KEPT_PIECES, None)):
+                del self[piece]
         return result
 
 

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from campus.llm import tokens
 from campus.llm.tokens import PieceEncoder, pack_ranks, tokenized_documents, unpack_ranks
 from tests.llm.corpus import frame, prose
 
@@ -33,6 +34,19 @@ def test_pieces_give_the_ids_of_the_whole_text():
             assert np.frombuffer(ids, "<u4").tolist() == want, repr(text)
 
 
+def test_early_pieces_stay_when_too_many_are_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 60)
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 20, raising=False)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    encoder.encode([" the of and"])
+    for i in range(50):
+        text = " the" + "".join(f" word{chr(97 + i % 26)}{chr(97 + j)}" for j in range(26))
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
+        assert len(encoder) <= 60 and {" the", " of", " and"} <= set(encoder)
+
+
 def test_files_hold_every_document_in_order(spark):
     rng = random.Random(3)
     rows = [(i * 7 % 50, prose(rng, rng.randint(1, 60))) for i in range(50)]
